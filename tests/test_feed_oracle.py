@@ -33,3 +33,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    assert_same(job(spark, odd), duck(odd), sql)
