@@ -84,6 +84,39 @@ SELECT {", ".join(FEED_COLUMNS)}, count(*) AS n_rows, count(DISTINCT received_at
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM incident_feed GROUP BY ALL HAVING count(*) >= 2
 """
+_NAMES_SQL = "[" + ", ".join(f"'{c}'" for c in FEED_COLUMNS) + "]"
+CLASSIFIED_LINES_SQL = f"""
+WITH l AS (
+  SELECT line_id, file_name, line_no, line,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM feed_lines),
+h AS (
+  SELECT f.file_name, l.text AS header_text,
+         list_transform(string_split(l.text, chr(9)), lambda x: lower(trim(x))) AS names
+  FROM (SELECT DISTINCT file_name FROM feed_lines) f LEFT JOIN l ON l.file_name = f.file_name AND l.line_no = 1),
+k AS (
+  SELECT *, CASE WHEN header_text IS NULL THEN 'invalid' WHEN names = {_NAMES_SQL} THEN 'standard'
+                 WHEN list_sort(names) = list_sort({_NAMES_SQL}) THEN 'reordered' ELSE 'invalid' END AS header
+  FROM h)
+SELECT l.*, k.header, k.names, string_split(l.text, chr(9)) AS fields,
+       CASE WHEN k.header = 'invalid' THEN 'bad_header' WHEN l.line_no = 1 THEN 'header_line'
+            WHEN l.text = '' THEN 'empty' WHEN l.text = k.header_text THEN 'header'
+            WHEN len(string_split(l.text, chr(9))) <> 12 THEN 'field_count' ELSE 'good' END AS status
+FROM l JOIN k USING (file_name)
+"""
+FEED_TEXT_INGEST_SQL = (
+    "SELECT line_id, "
+    + ", ".join(f"nullif(fields[list_position(names, '{c}')], '') AS {c}" for c in FEED_COLUMNS)
+    + f" FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'good'"
+)
+FEED_HEADER_CHECK_SQL = f"""
+SELECT file_name, header, count(*) AS n_lines,
+       CASE WHEN header = 'invalid' THEN 0 ELSE count(*) FILTER (WHERE status = 'good') END AS n_good,
+       CASE WHEN header = 'invalid' THEN 0 ELSE count(*) FILTER (WHERE status = 'empty') END AS n_empty,
+       CASE WHEN header = 'invalid' THEN count(*) - 1
+            ELSE count(*) FILTER (WHERE status IN ('header', 'field_count')) END AS n_bad
+FROM ({CLASSIFIED_LINES_SQL}) GROUP BY file_name, header
+"""
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.operators import forecast as fc
 from blotter.operators.select import incident_slice
 from blotter.operators.series import daily_counts, hourly_counts
+from blotter.plans.feed import CRIME_DAY_SQL
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import new_work_path
 
@@ -25,6 +26,30 @@ MODEL_COLUMNS = ["status", "n_obs", "n_changepoints", "y_scale", "k", "m", "delt
 # First day held out by the hold-out evaluation.
 HOLDOUT_START = dt.date(2016, 1, 1)
 
+# Reference SQL (DuckDB) over incident_store: the category series, changepoint dates and forecast dates.
+CATEGORY_SERIES_SQL = f"""
+SELECT description, ds, count(*) AS y FROM (SELECT description, {CRIME_DAY_SQL} AS ds FROM incident_store)
+WHERE ds IS NOT NULL GROUP BY ALL
+"""
+TREND_CHANGEPOINTS_SQL = f"""
+WITH r AS (SELECT description, ds, row_number() OVER (PARTITION BY description ORDER BY ds) - 1 AS rk,
+                  count(*) OVER (PARTITION BY description) AS n
+           FROM ({CATEGORY_SERIES_SQL})),
+p AS (SELECT DISTINCT description, (4 * n) // 5 AS h, greatest(0, least(25, (4 * n) // 5 - 1)) AS s FROM r),
+j AS (SELECT description, h, s, unnest(generate_series(1, s)) AS j FROM p WHERE s > 0),
+q AS (SELECT description, j, (j * (h - 1)) // s AS q, (j * (h - 1)) % s AS rem, s FROM j),
+t AS (SELECT description, j, q + CASE WHEN 2 * rem > s OR (2 * rem = s AND q % 2 = 1) THEN 1 ELSE 0 END AS rk FROM q)
+SELECT t.description, t.j::INTEGER AS j, r.ds
+FROM t JOIN r ON t.description IS NOT DISTINCT FROM r.description AND t.rk = r.rk
+"""
+FORECAST_FUTURE_DATES_SQL = f"""
+WITH s AS ({CATEGORY_SERIES_SQL})
+SELECT description, ds FROM s
+UNION ALL
+SELECT description, unnest(generate_series(max(ds) + INTERVAL 1 DAY, max(ds) + INTERVAL 365 DAY, INTERVAL 1 DAY))::DATE
+FROM s GROUP BY description
+"""
+
 
 def _store(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "incident_store")

@@ -41,3 +41,18 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
 
     odd = os.path.join(data_root, "odd")
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+MORE = [
+    (feed.feed_text_ingest, feed.FEED_TEXT_INGEST_SQL),
+    (feed.feed_header_check, feed.FEED_HEADER_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_files_match_reference_sql(spark, data_root, job, sql, folder):
+    import os
+
+    base = os.path.join(data_root, folder)
+    assert_same(job(spark, base), duck(base), sql)

@@ -184,3 +184,10 @@ def test_hourly_forecast_laws(spark, sf001):
         if checked > 300:
             break
     assert (out.yhat_lower <= out.yhat).all() and (out.yhat <= out.yhat_upper).all()
+
+
+def test_changepoint_and_future_date_sql(spark, sf001):
+    from tests.oracle import assert_same, duck
+
+    assert_same(jobs.trend_changepoints(spark, sf001), duck(sf001), jobs.TREND_CHANGEPOINTS_SQL)
+    assert_same(jobs.forecast_future_dates(spark, sf001), duck(sf001), jobs.FORECAST_FUTURE_DATES_SQL)
