@@ -13,17 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Regular expressions shared by the parsers (Java and RE2 compatible).
-BLANK_PATTERN = r"^[ \t\r\n]*$"
+# Regular expressions shared by the parsers (Java and RE2 compatible).  `\z`
+# anchors at the very end: Java's `$` would also match before a final line feed.
+BLANK_PATTERN = r"^[ \t\r\n]*\z"
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"[+-]?[0-9]+"
+# The number inside optional spaces and tabs, captured as group 1.
+DECIMAL_FIELD = r"^[ \t]*(" + DECIMAL_TEXT + r")[ \t]*\z"
+INTEGER_FIELD = r"^[ \t]*(" + INTEGER_TEXT + r")[ \t]*\z"
 # month/day/four-digit year, one or two digits for month and day, nothing around it.
-MONTH_DAY_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MONTH_DAY_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # A time of day written HH:mm:ss or HHmm, hours 00-23.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-COMPACT_CLOCK_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+COMPACT_CLOCK_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 
 # Sentinel written for a blank coordinate or date, as the keyed table stores it.
 MISSING_COORDINATE = -1.0
@@ -40,21 +44,18 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
-def trim_spaces_tabs(c: Column | str) -> Column:
-    """Remove leading and trailing spaces and tabs (but not CR or LF)."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
-
-
 def read_decimal(c: Column | str) -> Column:
-    """Read trimmed text as a double, or null when it is not a decimal number."""
-    c = trim_spaces_tabs(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    """Read text, less outer spaces and tabs, as a double; null when it is not a decimal number.
+
+    One anchored pattern both trims and validates, so the text is scanned once
+    and the expression stays small inside larger ones.
+    """
+    return F.nullif(F.regexp_extract(_col(c), DECIMAL_FIELD, 1), F.lit("")).try_cast("double")
 
 
 def read_integer(c: Column | str) -> Column:
-    """Read trimmed text as a 32-bit integer, or null when it is not one."""
-    c = trim_spaces_tabs(c)
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
+    """Read text, less outer spaces and tabs, as a 32-bit integer; null when it is not one."""
+    return F.nullif(F.regexp_extract(_col(c), INTEGER_FIELD, 1), F.lit("")).try_cast("int")
 
 
 def _coordinate_field(c: Column | str, position: int) -> Column:

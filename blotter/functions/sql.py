@@ -10,26 +10,31 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from blotter.functions.parsing import BLANK_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN
+from blotter.functions.parsing import BLANK_PATTERN, DECIMAL_FIELD, INTEGER_FIELD
 
-_TRIM = "regexp_replace({x}, '^[ \\t]+|[ \\t]+$', '')"
+
+
+def _literal(pattern: str) -> str:
+    """A regular expression as a SQL string literal (backslashes escaped for the SQL parser)."""
+    return "'" + pattern.replace("\\", "\\\\") + "'"
 
 
 def _blank(v: str) -> str:
-    return f"({v} IS NULL OR {v} RLIKE '{BLANK_PATTERN}')"
+    return f"({v} IS NULL OR {v} RLIKE {_literal(BLANK_PATTERN)})"
+
+
+def _number(field: str, pattern: str, sql_type: str) -> str:
+    return f"try_cast(nullif(regexp_extract({field}, {_literal(pattern)}, 1), '') AS {sql_type})"
 
 
 def _coordinate_body(position: int) -> str:
-    field = _TRIM.format(x=f"get(split(translate(v, '()', ''), ',', -1), {position - 1})")
-    return (
-        f"CASE WHEN {_blank('v')} THEN -1.0D "
-        f"WHEN {field} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({field} AS DOUBLE) END"
-    )
+    field = f"get(split(translate(v, '()', ''), ',', -1), {position - 1})"
+    return f"CASE WHEN {_blank('v')} THEN -1.0D ELSE {_number(field, DECIMAL_FIELD, 'DOUBLE')} END"
 
 
 def _year_body() -> str:
-    field = _TRIM.format(x="get(split(v, '/', -1), 2)")
-    return f"CASE WHEN {_blank('v')} THEN -1 WHEN {field} RLIKE '{INTEGER_PATTERN}' THEN try_cast({field} AS INT) END"
+    field = "get(split(v, '/', -1), 2)"
+    return f"CASE WHEN {_blank('v')} THEN -1 ELSE {_number(field, INTEGER_FIELD, 'INT')} END"
 
 
 # SQL definitions of the parsers: name -> (return type, body over argument v).

@@ -19,12 +19,10 @@ DELAY_BUCKETS = [
 ]
 
 
-def coordinate_status(latlon: Column | str) -> Column:
-    """State of a coordinate text: blank, unreadable, partial, zero, out_of_range or valid."""
-    lat = parse_latitude(latlon, missing=None)
-    lon = parse_longitude(latlon, missing=None)
+def coordinate_status(blank: Column, lat: Column, lon: Column) -> Column:
+    """State of a coordinate text from its blank flag and parsed values (null when unreadable)."""
     return (
-        F.when(is_blank(latlon), "blank")
+        F.when(blank, "blank")
         .when(lat.isNull(), "unreadable")
         .when(lon.isNull(), "partial")
         .when((lat == 0) & (lon == 0), "zero")
@@ -34,25 +32,39 @@ def coordinate_status(latlon: Column | str) -> Column:
 
 
 def coordinate_quality_report(feed: DataFrame) -> DataFrame:
-    """Feed rows per coordinate state: (status, n)."""
-    return feed.groupBy(coordinate_status("latlon").alias("status")).agg(F.count(F.lit(1)).alias("n"))
+    """Feed rows per coordinate state: (status, n).
+
+    The text is parsed once into columns, and the state is read off those
+    columns, so each parse runs once per row.
+    """
+    parsed = feed.select(
+        is_blank("latlon").alias("_blank"),
+        parse_latitude("latlon", missing=None).alias("_lat"),
+        parse_longitude("latlon", missing=None).alias("_lon"),
+    )
+    status = coordinate_status(F.col("_blank"), F.col("_lat"), F.col("_lon"))
+    return parsed.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def date_status(crimedate: Column | str) -> Column:
+def date_status(blank: Column, crime_day: Column, year: Column) -> Column:
     """State of a date text: blank, valid (a real day), year_only or unreadable."""
     return (
-        F.when(is_blank(crimedate), "blank")
-        .when(parse_crime_day(crimedate).isNotNull(), "valid")
-        .when(incident_year(crimedate).isNotNull(), "year_only")
+        F.when(blank, "blank")
+        .when(crime_day.isNotNull(), "valid")
+        .when(year.isNotNull(), "year_only")
         .otherwise("unreadable")
     )
 
 
 def date_quality_report(feed: DataFrame) -> DataFrame:
     """Feed rows per date state and year field: (status, crimeyear, n)."""
-    return feed.groupBy(
-        date_status("crimedate").alias("status"), incident_year("crimedate").alias("crimeyear")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    parsed = feed.select(
+        is_blank("crimedate").alias("_blank"),
+        parse_crime_day("crimedate").alias("_day"),
+        incident_year("crimedate").alias("crimeyear"),
+    )
+    status = date_status(F.col("_blank"), F.col("_day"), F.col("crimeyear"))
+    return parsed.groupBy(status.alias("status"), "crimeyear").agg(F.count(F.lit(1)).alias("n"))
 
 
 def whole_days_late(received_at: Column | str, crime_day: Column) -> Column:
