@@ -211,6 +211,7 @@ def _laplace_refit(
     coef = start.copy()
     b = max(float(np.mean(np.abs(ys - x @ coef))), floor)
     ridge = ~np.isnan(prior_var)
+    previous_objective = math.inf
     for _ in range(iterations):
         r = np.abs(ys - x @ coef)
         w = 1.0 / np.maximum(r, 1e-7)
@@ -218,14 +219,20 @@ def _laplace_refit(
         weights = np.empty(x.shape[1])
         weights[ridge] = b / prior_var[ridge]
         weights[idx_delta] = b / (changepoint_prior_scale * np.maximum(np.abs(coef[idx_delta]), 1e-9))
-        new = _solve(xtw @ x, xtw @ ys, weights)
-        total = float(np.sum(np.abs(ys - x @ new)))
+        coef = _solve(xtw @ x, xtw @ ys, weights)
+        total = float(np.sum(np.abs(ys - x @ coef)))
         roots = np.roots([4.0, 0.0, float(n), -total])
         b = max(float(max(z.real for z in roots if abs(z.imag) < 1e-9)), floor)
-        moved = float(np.max(np.abs(new - coef)))
-        coef = new
-        if moved < 1e-10:
+        objective = (
+            total / b
+            + n * math.log(b)
+            + float(np.sum(coef[ridge] ** 2 / (2.0 * prior_var[ridge])))
+            + float(np.sum(np.abs(coef[idx_delta]))) / changepoint_prior_scale
+            + b**2 / (2.0 * SIGMA_PRIOR_SD**2)
+        )
+        if abs(previous_objective - objective) <= 1e-10 * (1.0 + abs(objective)):
             break
+        previous_objective = objective
     return coef, max(math.sqrt(2.0) * b, floor)
 
 
@@ -236,8 +243,7 @@ def fit_series(
     hourly: bool = False,
     holiday_matrix: np.ndarray | None = None,
     holiday_names: Sequence[str] = (),
-    iterations: int = 30,
-    inner_iterations: int = 50,
+    iterations: int = 500,
 ) -> dict:
     """Posterior-mode fit of one series given sorted times (days since epoch) and values."""
     n = len(y)
@@ -294,23 +300,28 @@ def fit_series(
         sigma = max(float(np.std(ys)), floor)
         coef = np.zeros(x.shape[1])
         delta_abs = np.ones(s)
+        ridge = ~np.isnan(prior_var)
+        weights = np.empty(x.shape[1])
+        previous_objective = math.inf
+        # One majorise-minimise loop: each pass re-weights the L1 terms, solves
+        # the ridge system, and updates sigma; every pass lowers the objective.
         for _ in range(iterations):
-            previous = coef.copy()
-            for _ in range(inner_iterations):
-                weights = np.empty(x.shape[1])
-                ridge = ~np.isnan(prior_var)
-                weights[ridge] = sigma**2 / prior_var[ridge]
-                weights[idx_delta] = sigma**2 / (changepoint_prior_scale * np.maximum(delta_abs, 1e-9))
-                new = _solve(xtx, xty, weights)
-                converged = np.max(np.abs(new - coef)) < 1e-10
-                coef = new
-                delta_abs = np.abs(coef[idx_delta])
-                if converged:
-                    break
+            weights[ridge] = sigma**2 / prior_var[ridge]
+            weights[idx_delta] = sigma**2 / (changepoint_prior_scale * np.maximum(delta_abs, 1e-9))
+            coef = _solve(xtx, xty, weights)
+            delta_abs = np.abs(coef[idx_delta])
             rss = float(np.sum((ys - x @ coef) ** 2))
             sigma = max(math.sqrt((-n + math.sqrt(n * n + 16.0 * rss)) / 8.0), floor)
-            if np.max(np.abs(coef - previous)) < 1e-9:
+            objective = (
+                rss / (2.0 * sigma**2)
+                + n * math.log(sigma)
+                + float(np.sum(coef[ridge] ** 2 / (2.0 * prior_var[ridge])))
+                + float(np.sum(delta_abs)) / changepoint_prior_scale
+                + sigma**2 / (2.0 * SIGMA_PRIOR_SD**2)
+            )
+            if abs(previous_objective - objective) <= 1e-10 * (1.0 + abs(objective)):
                 break
+            previous_objective = objective
         fitted = x @ coef
         if not _beats_mean(ys, fitted):
             coef, sigma = _laplace_refit(x, ys, coef, prior_var, idx_delta, changepoint_prior_scale, floor)
