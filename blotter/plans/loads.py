@@ -80,33 +80,32 @@ class ArrivalDayLoader:
         df = self.spark.createDataFrame(record, PROGRESS_SCHEMA).coalesce(1)
         df.write.mode("overwrite").json(self._path("progress", f"{state}-{run}"))
 
+    def _log(self) -> list:
+        """The progress records (one or two small rows per run), read once per run."""
+        progress = self._progress()
+        return [] if progress is None else progress.collect()
+
+    @staticmethod
+    def _frontier(log: list) -> dt.date | None:
+        done = [r.last_day for r in log if r.state == "done"]
+        return max(done) if done else None
+
     def last_loaded_day(self) -> dt.date | None:
         """The last arrival day whose rows are fully loaded, or None before the first run."""
-        progress = self._progress()
-        if progress is None:
-            return None
-        return progress.where(F.col("state") == "done").agg(F.max("last_day")).first()[0]
+        return self._frontier(self._log())
 
-    def _unfinished(self) -> bool:
+    @classmethod
+    def _unfinished(cls, log: list) -> bool:
         """True when a run started beyond the last loaded day and never finished."""
-        progress = self._progress()
-        if progress is None:
-            return False
-        frontier = self.last_loaded_day()
-        started = progress.where(F.col("state") == "started")
-        if frontier is not None:
-            started = started.where(F.col("last_day") > F.lit(frontier))
-        return started.limit(1).count() > 0
-
-    def _done_runs(self) -> list[str]:
-        progress = self._progress()
-        if progress is None:
-            return []
-        return [r.run for r in progress.where(F.col("state") == "done").select("run").distinct().collect()]
+        frontier = cls._frontier(log)
+        return any(r.state == "started" and (frontier is None or r.last_day > frontier) for r in log)
+
+    @staticmethod
+    def _done_runs(log: list) -> list[str]:
+        return sorted({r.run for r in log if r.state == "done"})
 
     # -- one run -----------------------------------------------------------------------------
-    def _next_range(self, until: dt.date | None, max_days: int | None) -> tuple[dt.date, dt.date] | None:
-        last = self.last_loaded_day()
+    def _next_range(self, last: dt.date | None, until: dt.date | None, max_days: int | None) -> tuple[dt.date, dt.date] | None:
         pending = self.feed
         if last is not None:
             pending = pending.where(F.col("arrival_day") > F.lit(last))
@@ -123,8 +122,7 @@ class ArrivalDayLoader:
             end = pending.agg(F.max("arrival_day")).first()[0]
         return first, end
 
-    def _prior_occurrences(self, batch: DataFrame) -> DataFrame | None:
-        runs = self._done_runs()
+    def _prior_occurrences(self, batch: DataFrame, runs: list[str]) -> DataFrame | None:
         if not runs:
             return None
         paths = [self._path("occurrences", f"run={r}") for r in runs]
@@ -139,8 +137,9 @@ class ArrivalDayLoader:
         """
         if not self.spark.catalog.tableExists(self.table):
             raise ValueError(f"keyed table {self.table} does not exist")
-        recovering = self._unfinished()
-        span = self._next_range(until, max_days)
+        log = self._log()
+        recovering = self._unfinished(log)
+        span = self._next_range(self._frontier(log), until, max_days)
         if span is None:
             return None
         first, last = span
@@ -148,7 +147,7 @@ class ArrivalDayLoader:
         self._mark(run, "started", first, last)
 
         batch = self.feed.where(F.col("arrival_day").between(F.lit(first), F.lit(last))).drop("arrival_day")
-        numbered = with_content_ids(batch, prior_occurrences=self._prior_occurrences(batch))
+        numbered = with_content_ids(batch, prior_occurrences=self._prior_occurrences(batch, self._done_runs(log)))
         # The run's clean rows are written once, so the Parquet copy and the
         # keyed table get the very same rows, and a retry rewrites the same folder.
         staging = self._path("staging", f"run={run}")
@@ -183,13 +182,15 @@ class ArrivalDayLoader:
         return self.spark.table(self.table).select(*CLEAN_COLUMNS)
 
 
-def daily_incremental_load(spark: SparkSession, base_dir: str, days_per_run: int = 400) -> DataFrame:
+def daily_incremental_load(spark: SparkSession, base_dir: str, days_per_run: int | None = None) -> DataFrame:
     """Load the whole feed into the keyed table built from the store, in arrival-day runs.
 
     The loader is started three times, as a scheduler would: the first start
-    loads the first half of the arrival days, the second start is asked for
-    the same days again and loads nothing, and the third loads the rest.
-    Returns the keyed table after all days.
+    loads the arrival days of the first half of the span, the second start is
+    asked for the same days again and loads nothing, and the third loads the
+    rest.  Each start catches up on all its pending days in runs of
+    `days_per_run` days (all of them in one run by default; a daily schedule
+    uses one day per run).  Returns the keyed table after all days.
     """
     store = read_table(spark, base_dir, "incident_store").select(*CLEAN_COLUMNS)
     table = keyed_table_from_store(spark, store)
