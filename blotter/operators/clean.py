@@ -9,6 +9,10 @@ from blotter.functions.parsing import content_fingerprint, content_id, incident_
 from blotter.schemas import CLEAN_COLUMNS, FEED_COLUMNS
 
 
+# Most copies of one record expanded by one task.
+EXPANSION_BLOCK = 1 << 17
+
+
 def content_occurrence_counts(feed: DataFrame) -> DataFrame:
     """Rows per distinct content: (fingerprint, n).  Partial aggregation keeps hot contents cheap."""
     return feed.groupBy(content_fingerprint(FEED_COLUMNS).alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
@@ -42,9 +46,20 @@ def with_content_ids(
         prior = prior_occurrences.select(F.col("fingerprint").alias("_fp"), F.col("n").alias("_prior"))
         numbered = numbered.withColumn("_fp", content_fingerprint(FEED_COLUMNS)).join(prior, "_fp", "left")
         numbered = numbered.withColumn("_before", F.col("_before") + F.coalesce(F.col("_prior"), F.lit(0)))
-    first = F.col("_before") + F.lit(1)
-    occurrence = F.explode(F.sequence(first, F.col("_before") + F.col("_copies"))).alias("_occurrence")
-    return numbered.select(*FEED_COLUMNS, order_col, occurrence).select(
+    # Copies are expanded again in blocks of at most EXPANSION_BLOCK rows;
+    # only the blocks of very large copy groups are spread over tasks, so a
+    # record delivered millions of times is not re-expanded by one task.
+    last_block = ((F.col("_copies") - 1) / EXPANSION_BLOCK).cast("long")
+    blocks = numbered.select(
+        *FEED_COLUMNS, order_col, "_before", "_copies", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("_block")
+    )
+    hot = F.col("_copies") > EXPANSION_BLOCK
+    spread = blocks.where(hot).repartition(F.col("_block"), *FEED_COLUMNS)
+    blocks = blocks.where(~hot).unionByName(spread)
+    first = F.col("_before") + F.col("_block") * EXPANSION_BLOCK + 1
+    last = F.least(F.col("_before") + F.col("_copies"), F.col("_before") + (F.col("_block") + 1) * EXPANSION_BLOCK)
+    occurrence = F.explode(F.sequence(first, last)).alias("_occurrence")
+    return blocks.select(*FEED_COLUMNS, order_col, occurrence).select(
         *FEED_COLUMNS, order_col, content_id(FEED_COLUMNS, F.col("_occurrence")).alias("id")
     )
 

@@ -124,3 +124,22 @@ def test_daily_load_survives_a_stop_inside_a_run(spark, sf0001, monkeypatch):
 def test_key_derived_ids_job_shape(spark, sf0001):
     df = feed_jobs.key_derived_incident_ids(spark, sf0001)
     assert df.columns == [*FEED_COLUMNS, "received_at", "id"]
+
+
+def test_ids_for_a_hot_copy_group_are_split_into_blocks(spark, monkeypatch):
+    """A record delivered many times: every copy gets its own occurrence number and id."""
+    from blotter.operators import clean
+
+    monkeypatch.setattr(clean, "EXPANSION_BLOCK", 7)
+    row = tuple(f"v{i}" for i in range(12))
+    import datetime as dt
+
+    rows = [(*row, dt.datetime(2015, 1, 1, 0, 0)) for _ in range(50)]
+    rows += [(*row, dt.datetime(2015, 1, 2, 0, 0)) for _ in range(3)]
+    rows += [(*row[:11], None, dt.datetime(2015, 1, 1, 0, 0))]
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz"
+    feed = spark.createDataFrame(rows, schema)
+    got = with_content_ids(feed).collect()
+    assert len(got) == 54 and len({r.id for r in got}) == 54
+    later = {r.id for r in got if r.received_at.day == 2}
+    assert later == {_expected_id(row, k) for k in (51, 52, 53)}
