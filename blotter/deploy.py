@@ -15,6 +15,10 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
+# Native math libraries in the workers get one thread each: every task fits
+# one small series at a time and the parallelism comes from the tasks, so
+# multithreaded BLAS would only oversubscribe the cores.
+WORKER_THREAD_SETTINGS = {"OPENBLAS_NUM_THREADS": "1", "OMP_NUM_THREADS": "1", "MKL_NUM_THREADS": "1"}
 
 
 def _package_zip() -> str:
@@ -32,7 +36,13 @@ def _package_zip() -> str:
 
 
 def ship_to_executors(spark: SparkSession) -> None:
-    """Add this package to the application's Python path on every executor (once)."""
+    """Add this package to the application's Python path on every executor (once).
+
+    Also passes one-thread settings for native math libraries to the Python
+    workers, unless the application already sets them.
+    """
+    for name, value in WORKER_THREAD_SETTINGS.items():
+        spark.sparkContext.environment.setdefault(name, value)
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return

@@ -56,6 +56,8 @@ MAX_CHANGEPOINTS = 25
 CHANGEPOINT_SPAN = Fraction(4, 5)
 # Smallest noise level, used for series the model fits exactly (e.g. constant ones).
 SIGMA_FLOOR = 1e-6
+# Fit tasks per executor core: several, so uneven series sizes balance out.
+FIT_TASKS_PER_CORE = 2
 # Normal quantile for an 80% band.
 Z_80 = 1.2815515655446004
 
@@ -394,8 +396,13 @@ def fit_models(
         row.update(result)
         return pd.DataFrame([{name: row.get(name) for name in names}])
 
-    ship_to_executors(series.sparkSession)
-    return data.groupBy(*group_keys).applyInPandas(fit_group, schema=schema)
+    spark = series.sparkSession
+    ship_to_executors(spark)
+    # The series are small as data but costly to fit; an explicit partition
+    # count keeps adaptive execution from merging them into a few tasks.
+    slots = max(1, spark.sparkContext.defaultParallelism * FIT_TASKS_PER_CORE)
+    spread = data.repartition(slots, *group_keys)
+    return spread.groupBy(*group_keys).applyInPandas(fit_group, schema=schema)
 
 
 def holiday_features(special_days: DataFrame, hourly: bool = False) -> DataFrame:
