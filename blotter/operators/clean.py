@@ -41,25 +41,42 @@ def with_content_ids(
     """
     copies = feed.groupBy(*FEED_COLUMNS, order_col).agg(F.count(F.lit(1)).alias("_copies"))
     earlier = Window.partitionBy(*FEED_COLUMNS).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    numbered = copies.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+    prior = None
     if prior_occurrences is not None:
         prior = prior_occurrences.select(F.col("fingerprint").alias("_fp"), F.col("n").alias("_prior"))
-        numbered = numbered.withColumn("_fp", content_fingerprint(FEED_COLUMNS)).join(prior, "_fp", "left")
-        numbered = numbered.withColumn("_before", F.col("_before") + F.coalesce(F.col("_prior"), F.lit(0)))
-    # Copies are expanded again in blocks of at most EXPANSION_BLOCK rows;
-    # only the blocks of very large copy groups are spread over tasks, so a
-    # record delivered millions of times is not re-expanded by one task.
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        out = rows.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+        if prior is not None:
+            out = out.withColumn("_fp", content_fingerprint(FEED_COLUMNS)).join(prior, "_fp", "left")
+            out = out.withColumn("_before", F.col("_before") + F.coalesce(F.col("_prior"), F.lit(0)))
+        return out.select(*FEED_COLUMNS, order_col, "_before", "_copies")
+
+    hot = F.col("_copies") > EXPANSION_BLOCK
+    # Ordinary rows: copies are expanded where they were numbered.
+    ordinary = numbered(copies).where(~hot).select(
+        *FEED_COLUMNS, order_col, (F.col("_before") + 1).alias("_first"), (F.col("_before") + F.col("_copies")).alias("_last")
+    )
+    # Very large copy groups (normally none): only the contents that have one
+    # are numbered again, and their copies are cut into blocks of at most
+    # EXPANSION_BLOCK occurrences that are spread over tasks before expanding.
+    hot_contents = copies.where(hot).select(*[F.col(c).alias(f"_h_{c}") for c in FEED_COLUMNS]).distinct()
+    same = None
+    for c in FEED_COLUMNS:
+        term = F.col(c).eqNullSafe(F.col(f"_h_{c}"))
+        same = term if same is None else same & term
+    hot_rows = numbered(copies.join(hot_contents, same, "left_semi")).where(hot)
     last_block = ((F.col("_copies") - 1) / EXPANSION_BLOCK).cast("long")
-    blocks = numbered.select(
-        *FEED_COLUMNS, order_col, "_before", "_copies", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("_block")
+    blocks = hot_rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("_block"))
+    blocks = blocks.repartition(F.col("_block"), *FEED_COLUMNS).select(
+        *FEED_COLUMNS,
+        order_col,
+        (F.col("_before") + F.col("_block") * EXPANSION_BLOCK + 1).alias("_first"),
+        F.least(F.col("_before") + F.col("_copies"), F.col("_before") + (F.col("_block") + 1) * EXPANSION_BLOCK).alias("_last"),
     )
-    hot = F.col("_copies") > EXPANSION_BLOCK
-    spread = blocks.where(hot).repartition(F.col("_block"), *FEED_COLUMNS)
-    blocks = blocks.where(~hot).unionByName(spread)
-    first = F.col("_before") + F.col("_block") * EXPANSION_BLOCK + 1
-    last = F.least(F.col("_before") + F.col("_copies"), F.col("_before") + (F.col("_block") + 1) * EXPANSION_BLOCK)
-    occurrence = F.explode(F.sequence(first, last)).alias("_occurrence")
-    return blocks.select(*FEED_COLUMNS, order_col, occurrence).select(
+    ranges = ordinary.unionByName(blocks)
+    occurrence = F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("_occurrence")
+    return ranges.select(*FEED_COLUMNS, order_col, occurrence).select(
         *FEED_COLUMNS, order_col, content_id(FEED_COLUMNS, F.col("_occurrence")).alias("id")
     )
 
