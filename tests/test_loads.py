@@ -86,9 +86,11 @@ def test_keyed_etl_stops_without_table(spark, sf0001):
     assert not os.path.exists(path.replace("file:", ""))
 
 
-def test_catalog_etl_keeps_text_exactly(spark, sf0001):
-    feed = read_table(spark, sf0001, "incident_feed")
-    got = storage.etl_incidents_to_catalog(spark, sf0001)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_catalog_etl_keeps_text_exactly(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    feed = read_table(spark, base, "incident_feed")
+    got = storage.etl_incidents_to_catalog(spark, base)
     assert normalise(got.collect()) == normalise(clean_feed(feed).collect())
 
 
