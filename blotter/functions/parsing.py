@@ -126,6 +126,16 @@ def crime_hour(date_text: Column | str, time_text: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0))
 
 
+def iso_day_key(ts: Column | str) -> Column:
+    """A day's timestamp as the text key 'yyyy-MM-dd HH:mm:ss' (midnight for a day)."""
+    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+
+
+def day_from_key(key: Column | str) -> Column:
+    """The calendar day back from an `iso_day_key` text."""
+    return F.to_date(_col(key), "yyyy-MM-dd HH:mm:ss")
+
+
 def label_game_location(opponent: Column | str) -> Column:
     """'AWAY' when the opponent text starts with lower-case 'at', else 'HOME'; null stays null."""
     o = _col(opponent)

@@ -200,3 +200,28 @@ def test_latest_row_wins_ties_by_greatest_values(spark):
     assert [r.description for r in kept.collect()] == ["z"]
     first = keyed.one_row_per_key(batch, "loaded_at", latest=False).collect()
     assert [r.description for r in first] == ["zz"]
+
+
+def test_row_limit_text():
+    from blotter.operators.select import row_limit
+
+    assert row_limit("250") == 250 and row_limit(" 7 ") == 7
+    assert row_limit("ten") == 10000 and row_limit(None) == 10000 and row_limit("2.5") == 10000
+
+
+def test_union_by_name_fills_missing_columns(spark):
+    from blotter.operators.select import union_by_name
+
+    a = spark.createDataFrame([("1", "x")], "gameno string, opponent string")
+    b = spark.createDataFrame([("y", "2", "W")], "opponent string, gameno string, outcome string")
+    rows = sorted(union_by_name(a, b, a).collect(), key=repr)
+    assert len(rows) == 3 and rows[0].outcome is None and {r.gameno for r in rows} == {"1", "2"}
+
+
+def test_day_key_round_trip_changes_nothing(spark):
+    from blotter.functions.parsing import day_from_key, iso_day_key
+
+    df = spark.createDataFrame([(dt.date(2012, 2, 29),), (dt.date(2016, 12, 31),)], "ds date")
+    out = df.select("ds", iso_day_key(F.col("ds").cast("timestamp_ntz")).alias("k"))
+    rows = out.select("ds", "k", day_from_key("k").alias("back")).collect()
+    assert all(r.back == r.ds for r in rows) and rows[0].k == "2012-02-29 00:00:00"
