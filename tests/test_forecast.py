@@ -184,6 +184,12 @@ def test_hourly_forecast_laws(spark, sf001):
         if checked > 300:
             break
     assert (out.yhat_lower <= out.yhat).all() and (out.yhat <= out.yhat_upper).all()
+    from blotter.operators.series import hourly_counts
+
+    hist = hourly_counts(read_table(spark, sf001, "incident_store")).toPandas()
+    joined = hist.merge(out, on="ds_hour")
+    assert len(joined) == len(hist) and len(out) == len(hist) + 720
+    assert np.abs(joined.y - joined.yhat).mean() < np.abs(joined.y - joined.y.mean()).mean()
 
 
 def test_changepoint_and_future_date_sql(spark, sf001):
