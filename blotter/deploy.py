@@ -48,3 +48,31 @@ def ship_to_executors(spark: SparkSession) -> None:
         return
     spark.sparkContext.addPyFile(_package_zip())
     _shipped.add(app)
+
+
+def session_settings(total_cores: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Spark settings the jobs are designed for, given the cluster's total executor cores.
+
+    Adaptive execution picks join strategies from runtime sizes (so broadcasts
+    happen only under the size threshold), merges small shuffle partitions,
+    and splits skewed join partitions.  Scan splits and shuffle partitions aim
+    at `target_partition_mb` per task; the initial shuffle partition count is a
+    few per core and adaptive execution coalesces from there.  Streaming state
+    lives in RocksDB so large state does not sit on the JVM heap.
+    """
+    size = f"{target_partition_mb}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(max(8, 3 * total_cores)),
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+        "spark.executorEnv.OMP_NUM_THREADS": "1",
+    }
