@@ -58,14 +58,16 @@ def create_bucketed_table(
     """Catalog table partitioned by `partition_by` with `buckets` hash buckets of `bucket_by`.
 
     Rows with equal ids share a bucket, so later joins and aggregations on id
-    against this table can skip the shuffle of its side.
+    against this table can skip the shuffle of its side.  Buckets are not
+    sorted: many writer tasks leave several files per bucket, so a later join
+    would sort again anyway, and a sort of the whole table at write time would
+    buy nothing.
     """
     (
         df.write.mode("error")
         .format("parquet")
         .partitionBy(partition_by)
         .bucketBy(buckets, bucket_by)
-        .sortBy(bucket_by)
         .option("path", path)
         .saveAsTable(name)
     )
