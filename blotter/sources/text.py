@@ -163,7 +163,11 @@ def ingest_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine: line_id, file_name, line_no, line and reason for every
     rejected line.  Empty lines are skipped.
     """
-    classified = classify_feed_lines(lines)
+    return split_classified(classify_feed_lines(lines))
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, quarantined lines) from the output of `classify_feed_lines`."""
     good = classified.where(F.col("status") == "good")
     values = [F.nullif(F.element_at("fields", F.col(f"_pos_{c}")), F.lit("")).alias(c) for c in FEED_COLUMNS]
     accepted = good.select("line_id", *values)
