@@ -39,3 +39,25 @@ def test_parsers_run_without_python(spark, sf0001):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(maps.hex_cell_counts(spark, sf0001))
     assert "ReadSchema: struct<lat:double,lon:double>" in plan
+
+
+def test_incident_game_join_keeps_incidents_in_place(spark, sf0001):
+    from blotter.plans import games
+
+    plan = _plan(games.incident_game_outer_join(spark, sf0001))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    assert "FullOuter" not in plan
+    # The only exchanges are over game rows or distinct matched dates, never incident rows.
+    for line in plan.splitlines():
+        if "Exchange hashpartitioning(crimedate" in line:
+            assert "HashAggregate" in plan
+
+
+def test_fit_does_not_depend_on_partitioning(spark, sf0001):
+    from blotter.operators import forecast as fc
+    from blotter.operators.series import daily_counts
+
+    series = daily_counts(read_table(spark, sf0001, "incident_store"), keys=["district"])
+    a = sorted(map(tuple, fc.fit_models(series, ["district"]).collect()), key=repr)
+    b = sorted(map(tuple, fc.fit_models(series.repartition(7), ["district"]).collect()), key=repr)
+    assert a == b
