@@ -225,3 +225,23 @@ def test_day_key_round_trip_changes_nothing(spark):
     out = df.select("ds", iso_day_key(F.col("ds").cast("timestamp_ntz")).alias("k"))
     rows = out.select("ds", "k", day_from_key("k").alias("back")).collect()
     assert all(r.back == r.ds for r in rows) and rows[0].k == "2012-02-29 00:00:00"
+
+
+def test_store_sample_stays_within_bounds(spark, data_root):
+    import os
+
+    from blotter.plans.incidents import sampled_incident_slice
+    from blotter.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.1")
+    store = read_table(spark, base, "incident_store")
+    sample = sampled_incident_slice(spark, base)
+    fraction = 0.01
+    n, k = store.count(), sample.count()
+    assert abs(k - n * fraction) <= 4 * (n * fraction * (1 - fraction)) ** 0.5
+    per_year = {r.crimeyear: r["count"] for r in store.groupBy("crimeyear").count().collect()}
+    kept = {r.crimeyear: r["count"] for r in sample.groupBy("crimeyear").count().collect()}
+    for year, rows in per_year.items():
+        assert abs(kept.get(year, 0) - rows * fraction) <= 4 * (rows * fraction * (1 - fraction)) ** 0.5
+    assert sample.select("id", "crimeyear").distinct().count() == k
+    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, sampled_incident_slice(spark, base).collect()))
