@@ -180,6 +180,12 @@ def etl_to_keyed_table(spark: SparkSession, feed: DataFrame, parquet_path: str,
     return spark.table(table).select(*CLEAN_COLUMNS), rejected
 
 
+def feed_rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean feed rows the keyed table refuses (no id, no year, or a year outside 2011-2016), with the reason."""
+    checked = keyed.check_constraints(clean_feed(read_table(spark, base_dir, "incident_feed")))
+    return checked.where(F.col("reject_reason").isNotNull())
+
+
 def etl_incidents_to_keyed_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the raw feed into Parquet and load its valid rows into the keyed table built from the store."""
     table = keyed_table_from_store(spark, _store(spark, base_dir))
