@@ -109,23 +109,23 @@ def forecast_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return _category_forecast(spark, base_dir).select("description", "ds", "trend", "weekly", "yearly")
 
 
-def forecast_holdout_error(spark: SparkSession, base_dir: str, holdout_start: dt.date = HOLDOUT_START) -> DataFrame:
-    """Fit each category on days before the hold-out start and measure the error on later days.
+def holdout_error(spark: SparkSession, series: DataFrame, keys: list[str], holdout_start: dt.date, label: str) -> DataFrame:
+    """Fit each series on days before `holdout_start` and score the forecast on the later days.
 
-    Returns per category: training and test days, mean absolute and root mean
-    squared error of the forecast on the test days, and the mean absolute error
-    of the training mean as a baseline.
+    Returns per series: training and test days, mean absolute and root mean
+    squared error on the test days, and the mean absolute error of the
+    training mean as a baseline.  Series with no test days give no row;
+    series too short to fit give null errors.
     """
-    series = category_series(spark, base_dir)
     cut = F.lit(holdout_start)
     train = series.where(F.col("ds") < cut)
     test = series.where(F.col("ds") >= cut)
-    models = fitted(spark, train, ["description"], "holdout-models")
-    predicted = fc.predict(models, test.select("description", "ds"), ["description"])
-    pairs = _pair_on_series(test, predicted)
-    means = train.groupBy("description").agg(F.count(F.lit(1)).alias("n_train"), F.avg("y").alias("_train_mean"))
-    errors = fc._null_safe_join(pairs, means, ["description"], "left")
-    return errors.groupBy("description").agg(
+    models = fitted(spark, train, keys, label)
+    predicted = fc.predict(models, test.select(*keys, "ds"), keys)
+    pairs = _pair_on_series(test, predicted, keys)
+    means = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_train"), F.avg("y").alias("_train_mean"))
+    errors = fc._null_safe_join(pairs, means, keys, "left")
+    return errors.groupBy(*keys).agg(
         F.first("n_train").alias("n_train"),
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
@@ -134,11 +134,25 @@ def forecast_holdout_error(spark: SparkSession, base_dir: str, holdout_start: dt
     )
 
 
-def _pair_on_series(test: DataFrame, predicted: DataFrame) -> DataFrame:
-    """Test rows with the prediction for the same series and day (null-safe on the series key)."""
-    p = predicted.select(F.col("description").alias("_d"), F.col("ds").alias("_ds"), "yhat")
-    cond = test["description"].eqNullSafe(p["_d"]) & (test["ds"] == p["_ds"])
-    return test.join(p, cond, "left").drop("_d", "_ds")
+def forecast_holdout_error(spark: SparkSession, base_dir: str, holdout_start: dt.date = HOLDOUT_START) -> DataFrame:
+    """Fit each category series on days before 2016 and measure the forecast error on 2016 days."""
+    return holdout_error(spark, category_series(spark, base_dir), ["description"], holdout_start, "holdout-models")
+
+
+def holdout_error_by_district_category(spark: SparkSession, base_dir: str, holdout_start: dt.date = HOLDOUT_START) -> DataFrame:
+    """Hold-out forecast error for every district and category series: which series are worth forecasting."""
+    keys = ["district", "description"]
+    series = daily_counts(_store(spark, base_dir), keys=keys)
+    return holdout_error(spark, series, keys, holdout_start, "holdout-district-models")
+
+
+def _pair_on_series(test: DataFrame, predicted: DataFrame, keys: list[str]) -> DataFrame:
+    """Test rows with the prediction for the same series and day (null-safe on the series keys)."""
+    p = predicted.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("ds").alias("_ds"), "yhat")
+    cond = test["ds"] == p["_ds"]
+    for k in keys:
+        cond = cond & test[k].eqNullSafe(p[f"_k_{k}"])
+    return test.join(p, cond, "left").drop("_ds", *[f"_k_{k}" for k in keys])
 
 
 def incident_daily_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -197,3 +197,13 @@ def test_changepoint_and_future_date_sql(spark, sf001):
 
     assert_same(jobs.trend_changepoints(spark, sf001), duck(sf001), jobs.TREND_CHANGEPOINTS_SQL)
     assert_same(jobs.forecast_future_dates(spark, sf001), duck(sf001), jobs.FORECAST_FUTURE_DATES_SQL)
+
+
+def test_holdout_errors_cover_series_with_test_days(spark, sf001):
+    out = jobs.holdout_error_by_district_category(spark, sf001).toPandas()
+    series = daily_counts(read_table(spark, sf001, "incident_store"), keys=["district", "description"]).toPandas()
+    tested = series[series.ds >= dt.date(2016, 1, 1)].groupby(["district", "description"], dropna=False).size()
+    assert len(out) == len(tested)
+    assert (out.n_test > 0).all()
+    fitted = out[out.mae.notna()]
+    assert (fitted.rmse >= fitted.mae - 1e-12).all()
