@@ -117,8 +117,10 @@ def archive_old_years(spark: SparkSession, base_dir: str, cutoff_year: int = 201
     store = _store(spark, base_dir)
     archive_path = new_work_path(spark, "incidents-archive")
     recent_path = new_work_path(spark, "incidents-recent")
-    write_parquet_by_year(store.where(F.col("crimeyear") < cutoff_year), archive_path)
-    write_parquet_by_year(store.where(~(F.col("crimeyear") < cutoff_year)), recent_path)
+    # Every row goes to exactly one tier; a missing year is not old, so it stays recent.
+    archived = F.coalesce(F.col("crimeyear") < cutoff_year, F.lit(False))
+    write_parquet_by_year(store.where(archived), archive_path)
+    write_parquet_by_year(store.where(~archived), recent_path)
     both = read_clean_parquet(spark, archive_path).withColumn("tier", F.lit("archive")).unionByName(
         read_clean_parquet(spark, recent_path).withColumn("tier", F.lit("recent"))
     )
