@@ -13,11 +13,6 @@ from blotter.schemas import CLEAN_COLUMNS, FEED_COLUMNS
 EXPANSION_BLOCK = 1 << 17
 
 
-def content_occurrence_counts(feed: DataFrame) -> DataFrame:
-    """Rows per distinct content: (fingerprint, n).  Partial aggregation keeps hot contents cheap."""
-    return feed.groupBy(content_fingerprint(FEED_COLUMNS).alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
-
-
 def with_content_ids(
     feed: DataFrame,
     order_col: str = "received_at",
