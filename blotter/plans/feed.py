@@ -7,7 +7,6 @@ a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.parsing import incident_year as year_field
 from blotter.functions.parsing import parse_crime_day, parse_latitude, parse_longitude

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators import series
 from blotter.operators.select import filter_category, filter_years, incident_slice as slice_incidents, sample_fraction
