@@ -182,15 +182,18 @@ class ArrivalDayLoader:
         return self.spark.table(self.table).select(*CLEAN_COLUMNS)
 
 
-def daily_incremental_load(spark: SparkSession, base_dir: str, days_per_run: int | None = None) -> DataFrame:
+def daily_incremental_load(
+    spark: SparkSession, base_dir: str, days_per_run: int | None = None, daily_tail: int = 3
+) -> DataFrame:
     """Load the whole feed into the keyed table built from the store, in arrival-day runs.
 
-    The loader is started three times, as a scheduler would: the first start
+    The loader is started as a scheduler would start it: the first start
     loads the arrival days of the first half of the span, the second start is
-    asked for the same days again and loads nothing, and the third loads the
-    rest.  Each start catches up on all its pending days in runs of
-    `days_per_run` days (all of them in one run by default; a daily schedule
-    uses one day per run).  Returns the keyed table after all days.
+    asked for the same days again and loads nothing, the third catches up to
+    `daily_tail` days before the last arrival day, and the last days are then
+    loaded one day per run, as the daily rerun does.  Catch-up starts load
+    their pending days in runs of `days_per_run` days (all in one run by
+    default).  Returns the keyed table after all days.
     """
     store = read_table(spark, base_dir, "incident_store").select(*CLEAN_COLUMNS)
     table = keyed_table_from_store(spark, store)
@@ -199,8 +202,11 @@ def daily_incremental_load(spark: SparkSession, base_dir: str, days_per_run: int
     days = feed.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
     if days[0] is None:
         return spark.table(table).select(*CLEAN_COLUMNS)
-    middle = days[0] + (days[1] - days[0]) / 2
+    first, last = days
+    middle = first + (last - first) / 2
+    catch_up = max(middle, last - dt.timedelta(days=daily_tail))
     ArrivalDayLoader(spark, feed, table, state_dir).run(until=middle, max_days=days_per_run)
     ArrivalDayLoader(spark, feed, table, state_dir).run(until=middle, max_days=days_per_run)
-    ArrivalDayLoader(spark, feed, table, state_dir).run(until=None, max_days=days_per_run)
+    ArrivalDayLoader(spark, feed, table, state_dir).run(until=catch_up, max_days=days_per_run)
+    ArrivalDayLoader(spark, feed, table, state_dir).run(until=None, max_days=1)
     return spark.table(table).select(*CLEAN_COLUMNS)
