@@ -61,3 +61,21 @@ def test_fit_does_not_depend_on_partitioning(spark, sf0001):
     a = sorted(map(tuple, fc.fit_models(series, ["district"]).collect()), key=repr)
     b = sorted(map(tuple, fc.fit_models(series.repartition(7), ["district"]).collect()), key=repr)
     assert a == b
+
+
+def test_keyed_insert_does_not_shuffle_the_table(spark, sf0001):
+    from blotter.operators import keyed
+    from blotter.plans import storage
+
+    store = read_table(spark, sf0001, "incident_store").select(*CLEAN_COLUMNS)
+    name = storage.keyed_table_from_store(spark, store)
+    accepted, _ = keyed.split_accepted(read_table(spark, sf0001, "incident_updates"))
+    batch = keyed.one_row_per_key(accepted, "loaded_at", latest=False).select(*CLEAN_COLUMNS)
+    fresh = keyed.new_keys_only(batch, spark.table(name))
+    fresh.write.format("noop").mode("overwrite").save()
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "LeftAnti" in plan
+    table_scans = [line for line in plan.splitlines() if name in line and "FileScan" in line]
+    assert table_scans and all("id" in line for line in table_scans)
+    # The table side is read for its keys only.
+    assert all("address" not in line for line in table_scans)
