@@ -1,9 +1,11 @@
 """Forecast jobs: daily and hourly incident series, per category, per district and category.
 
-Fitted model tables are written to the shared scratch folder and read back
-before prediction, so the per-series fit runs exactly once per job even when
-the forecast is evaluated several times, and lost executors recompute from
-the written models rather than refitting.
+The aggregated series and the fitted model tables are written to the shared
+scratch folder and read back: the incident table is scanned once per job
+although the series feed the fit, the forecast dates and the scoring, the
+per-series fit runs exactly once even when the forecast is evaluated several
+times, and lost executors recompute from the written tables rather than
+rescanning or refitting.
 """
 
 from __future__ import annotations
@@ -89,7 +91,7 @@ def forecast_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _category_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    series = category_series(spark, base_dir)
+    series = written(spark, category_series(spark, base_dir), "category-series")
     models = fitted(spark, series, ["description"], "category-models")
     return fc.forecast(series, ["description"], HORIZON_DAYS, models=models)
 
@@ -117,6 +119,7 @@ def holdout_error(spark: SparkSession, series: DataFrame, keys: list[str], holdo
     training mean as a baseline.  Series with no test days give no row;
     series too short to fit give null errors.
     """
+    series = written(spark, series, label + "-series")
     cut = F.lit(holdout_start)
     train = series.where(F.col("ds") < cut)
     test = series.where(F.col("ds") >= cut)
@@ -158,7 +161,7 @@ def _pair_on_series(test: DataFrame, predicted: DataFrame, keys: list[str]) -> D
 def incident_daily_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily incident counts forecast 365 days ahead with components and an 80% band."""
     sliced = incident_slice(_store(spark, base_dir), years=(), limit=None, category="ALL")
-    series = daily_counts(sliced)
+    series = written(spark, daily_counts(sliced), "daily-series")
     models = fitted(spark, series, [], "daily-model")
     out = fc.forecast(series, [], HORIZON_DAYS, models=models)
     return out.select("ds", "trend", "weekly", "yearly", "yhat", "yhat_lower", "yhat_upper")
@@ -166,7 +169,7 @@ def incident_daily_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_with_special_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily incident forecast with an effect for each special day and offset it covers."""
-    series = daily_counts(_store(spark, base_dir))
+    series = written(spark, daily_counts(_store(spark, base_dir)), "special-day-series")
     special = read_table(spark, base_dir, "special_days")
     models = fitted(spark, series, [], "special-day-model", special_days=special)
     out = fc.forecast(series, [], HORIZON_DAYS, special_days=special, models=models)
@@ -181,7 +184,7 @@ def district_category_forecasts(spark: SparkSession, base_dir: str) -> DataFrame
     `district_category_models`.
     """
     keys = ["district", "description"]
-    series = daily_counts(_store(spark, base_dir), keys=keys)
+    series = written(spark, daily_counts(_store(spark, base_dir), keys=keys), "district-category-series")
     models = fitted(spark, series, keys, "district-category-models")
     models.createOrReplaceTempView("district_category_models")
     out = fc.forecast(series, keys, HORIZON_DAYS, models=models)
@@ -190,7 +193,7 @@ def district_category_forecasts(spark: SparkSession, base_dir: str) -> DataFrame
 
 def hourly_forecast(spark: SparkSession, base_dir: str, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
     """Hourly incident counts forecast with daily, weekly and yearly cycles."""
-    series = hourly_counts(_store(spark, base_dir))
+    series = written(spark, hourly_counts(_store(spark, base_dir)), "hourly-series")
     models = fitted(spark, series, [], "hourly-model", time_col="ds_hour", hourly=True)
     out = fc.forecast(series, [], horizon_hours, time_col="ds_hour", hourly=True, models=models)
     return out.select("ds_hour", "trend", "daily", "weekly", "yearly", "yhat", "yhat_lower", "yhat_upper")
