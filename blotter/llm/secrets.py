@@ -124,11 +124,9 @@ def redacted(docs: DataFrame, repository: Column, mark: str = "[secret]") -> Dat
 
     done = F.aggregate(live, start, cut)
     rest = F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    changed = F.size(live) > 0
-    columns = {"text": F.when(changed, rest).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(changed, F.length(rest).cast("long")).otherwise(F.col("n_chars"))
-    return found.withColumns(columns).select(*docs.columns)
+    cleaned = found.withColumn("redacted", F.when(F.size(live) > 0, rest))
+    new = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
+    return cleaned.select(*(F.coalesce(new[c], c).alias(c) if c in new else F.col(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
