@@ -96,9 +96,9 @@ def least_in_ranges(values: np.ndarray, start: np.ndarray, stop: np.ndarray) ->
 def passages(texts: list[str | None], window: int, hashes: WordHashes) -> list[tuple]:
     """For each text: n_words, SHA-256 of its words, and its windows in groups (symbol, context, start, count).
 
-    Every window of `window` words is put under the least-named symbol that
-    depends on words of the window alone, so equal windows are under equal
-    symbols.  Neighbouring windows under one symbol form a group, whose context
+    Every window of `window` words is put under one symbol that depends on words
+    of the window alone, that with the least hash of those words, so equal
+    windows are under equal symbols.  Neighbouring windows under one symbol form a group, whose context
     is a hash of all its words.  A window without such a symbol, as in long runs
     of a word, is put under its own hash, together with equal neighbours.
     """
@@ -118,8 +118,10 @@ def passages(texts: list[str | None], window: int, hashes: WordHashes) -> list[t
     ends = np.zeros(at + 1, bool)
     ends[begin - 1] = ends[at] = True
     words[~ends] = np.concatenate(streams)
-    names, low, high = recompressed(words, ends)
+    _, low, high = recompressed(words, ends)
     ranges = RangeHashes(words)
+    # A symbol may stand for a common word or two; with all words it depends on, it is rare unless text repeats.
+    names = ranges.of(low, high)
 
     counts = sizes - window + 1
     document = np.repeat(np.arange(len(sizes)), counts)
