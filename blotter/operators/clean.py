@@ -94,6 +94,11 @@ def clean_incident_columns(feed_with_ids: DataFrame, id_col: str | Column = "id"
     return feed_with_ids.select(*[exprs.get(c, F.col(c)) for c in CLEAN_COLUMNS])
 
 
+def with_row_ids(feed: DataFrame) -> DataFrame:
+    """Give every record a random id: no shuffle, but another id each time the records are read."""
+    return feed.withColumn("id", F.expr("uuid()"))
+
+
 def clean_feed(feed: DataFrame) -> DataFrame:
     """Clean every feed record, with ids derived from content and occurrence."""
     return clean_incident_columns(with_content_ids(feed))

@@ -12,7 +12,8 @@ from blotter.functions.parsing import incident_year as year_field
 from blotter.functions.parsing import parse_crime_day, parse_latitude, parse_longitude
 from blotter.functions.sql import register_parsers
 from blotter.operators import quality
-from blotter.operators.clean import clean_feed, with_content_ids
+from blotter.operators.clean import clean_incident_columns as clean_columns
+from blotter.operators.clean import with_content_ids, with_row_ids
 from blotter.schemas import FEED_COLUMNS
 from blotter.sources.tables import read_table
 from blotter.sources.text import feed_header_check as header_check
@@ -154,8 +155,8 @@ def key_derived_incident_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_incident_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every feed record as one clean incident row (id, year, coordinates, address)."""
-    return clean_feed(_feed(spark, base_dir))
+    """Every feed record as one clean incident row (random id, year, coordinates, address)."""
+    return clean_columns(with_row_ids(_feed(spark, base_dir)))
 
 
 def coordinate_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

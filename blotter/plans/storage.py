@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import keyed
-from blotter.operators.clean import clean_feed
+from blotter.functions.parsing import incident_year, uuid_text_from_hex
+from blotter.operators.clean import clean_feed, clean_incident_columns
 from blotter.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, VALUE_COLUMNS
 from blotter.sources.sinks import (
     create_bucketed_table,
@@ -20,7 +21,7 @@ from blotter.sources.sinks import (
     write_parquet_by_year,
 )
 from blotter.sources.tables import read_table
-from blotter.sources.text import read_tsv, write_tsv
+from blotter.sources.text import classify_feed_lines, read_tsv, split_classified, write_tsv
 from blotter.sources.workspace import new_work_path, unique_table_name
 
 # Reference SQL (DuckDB) over incident_store and incident_updates.
@@ -197,6 +198,48 @@ def etl_incidents_to_keyed_table(spark: SparkSession, base_dir: str) -> DataFram
     return loaded
 
 
+def feed_lines_to_keyed_table(
+    spark: SparkSession, lines: DataFrame, folder: str, table: str
+) -> tuple[DataFrame, DataFrame]:
+    """Load raw feed lines into keyed table `table`; returns it and every line with what became of it.
+
+    Stops before writing anything when the table does not exist.  Lines are
+    read by their file's header; `folder` gets the unreadable ones
+    (`quarantine`), the clean rows by year (`clean`) and the rows the table
+    refuses, with a reason (`refused`).  A row's id derives from its line_id, so
+    lines with equal content stay apart and a file loaded again adds nothing.
+    The account has line_id and outcome: loaded, refused, quarantined, empty
+    or header_line.
+    """
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"keyed table {table} does not exist")
+    classified = classify_feed_lines(lines)
+    accepted, quarantine = split_classified(classified)
+    quarantine.write.parquet(f"{folder}/quarantine")
+    identified = accepted.withColumn("id", uuid_text_from_hex(F.md5(F.concat(F.lit("feed line "), F.col("line_id").cast("string")))))
+    write_parquet_by_year(clean_incident_columns(identified), f"{folder}/clean")
+    valid, refused = keyed.split_accepted(read_clean_parquet(spark, f"{folder}/clean"))
+    refused.write.parquet(f"{folder}/refused")
+    keyed.insert_new_rows(spark, table, valid)
+    year = incident_year(F.element_at("fields", F.col("_pos_crimedate")))
+    in_table = keyed.year_is_kept(year)
+    outcome = (
+        F.when(F.col("status").isin("empty", "header_line"), F.col("status"))
+        .when(F.col("status") != "good", "quarantined")
+        .when(in_table, "loaded")
+        .otherwise("refused")
+    )
+    return spark.table(table).select(*CLEAN_COLUMNS), classified.select("line_id", outcome.alias("outcome"))
+
+
+def feed_files_to_keyed_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all raw feed files into the keyed table built from the store."""
+    table = keyed_table_from_store(spark, _store(spark, base_dir))
+    lines = read_table(spark, base_dir, "feed_lines")
+    loaded, _account = feed_lines_to_keyed_table(spark, lines, new_work_path(spark, "feed-files"), table)
+    return loaded
+
+
 def etl_to_catalog(spark: SparkSession, feed: DataFrame, tsv_path: str, table: str, table_path: str) -> DataFrame:
     """Clean a feed into headered TSV, then load all of that text into a catalog table created if absent."""
     write_tsv(clean_feed(feed), tsv_path)

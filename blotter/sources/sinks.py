@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -47,6 +48,12 @@ def create_table_if_absent(df: DataFrame, name: str, path: str) -> None:
     df.write.mode("ignore").format("parquet").option("path", path).saveAsTable(name)
 
 
+def grouped_by_bucket(df: DataFrame, partition_by: str = "crimeyear", bucket_by: str = "id", buckets: int = KEYED_BUCKETS) -> DataFrame:
+    """`df` rebalanced so that each partition value and bucket is written by one task, or a few if it is large."""
+    bucket = F.pmod(F.hash(bucket_by), F.lit(buckets))
+    return df.withColumn("_bucket", bucket).hint("rebalance", partition_by, "_bucket").drop("_bucket")
+
+
 def create_bucketed_table(
     df: DataFrame,
     name: str,
@@ -58,13 +65,14 @@ def create_bucketed_table(
     """Catalog table partitioned by `partition_by` with `buckets` hash buckets of `bucket_by`.
 
     Rows with equal ids share a bucket, so later joins and aggregations on id
-    against this table can skip the shuffle of its side.  Buckets are not
-    sorted: many writer tasks leave several files per bucket, so a later join
-    would sort again anyway, and a sort of the whole table at write time would
-    buy nothing.
+    against this table can skip the shuffle of its side.  Rows are grouped by
+    year and bucket first, so the number of files doesn't grow with the number
+    of tasks.  Buckets are not sorted: inserts add files to them, so a later
+    join would sort again anyway.
     """
     (
-        df.write.mode("error")
+        grouped_by_bucket(df, partition_by, bucket_by, buckets)
+        .write.mode("error")
         .format("parquet")
         .partitionBy(partition_by)
         .bucketBy(buckets, bucket_by)

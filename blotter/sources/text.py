@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from blotter.schemas import FEED_COLUMNS
 
+# Most rows in one delimited text file.
+MAX_ROWS_PER_TEXT_FILE = 1_000_000
 # Writer and reader options that keep delimited text exact.
 _EXACT_TEXT = {
     "header": True,
@@ -30,9 +32,9 @@ _EXACT_TEXT = {
 _NULL_MARKER_SUFFIX = "\u0000"
 
 
-def write_delimited(df: DataFrame, path: str, sep: str, mode: str = "error") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str, mode: str = "error", max_records: int = MAX_ROWS_PER_TEXT_FILE) -> None:
     """Write headered delimited text; by default fail when `path` exists."""
-    df.write.mode(mode).options(**_EXACT_TEXT).option("sep", sep).csv(path)
+    df.write.mode(mode).options(**_EXACT_TEXT).option("sep", sep).option("maxRecordsPerFile", max_records).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -49,9 +51,13 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructTyp
     return reader.csv(path)
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Headered tab-separated text; fails when `path` exists."""
-    write_delimited(df, path, "\t", mode)
+def write_tsv(df: DataFrame, path: str, mode: str = "error", max_records: int = MAX_ROWS_PER_TEXT_FILE) -> None:
+    """Headered tab-separated text, at most `max_records` rows per file; fails when `path` exists.
+
+    Quoted values may hold line breaks, so a file is read by one task; the
+    bound keeps that task small.
+    """
+    write_delimited(df, path, "\t", mode, max_records)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -80,12 +86,13 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def read_csv_by_header(spark: SparkSession, folder: str, pattern: str, columns: list[str], file_col: str = "source_file") -> DataFrame:
     """Stack every CSV file matching `pattern`, aligning columns by each file's own header.
 
-    Every column is read as text.  A file whose header lacks one of `columns`
+    Every column is read as text; quoted values may hold doubled quotes, commas
+    and line breaks.  A file whose header lacks one of `columns`
     makes the read fail.  `file_col` holds the file name of each row.
     """
     frames = []
     for path in list_files(spark, folder, pattern):
-        one = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+        one = spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"').csv(path)
         missing = [c for c in columns if c not in one.columns]
         if missing:
             raise ValueError(f"{path}: header lacks {missing}")
@@ -152,7 +159,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     return with_header.withColumn("status", status)
 
 
-REJECT_REASONS = ("bad_header", "header", "field_count")
+REJECT_REASONS = ("bad_header", "header", "field_count", "unlisted")
 
 
 def ingest_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
