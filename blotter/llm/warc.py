@@ -104,8 +104,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
     whole_ids = [F.col(c).cast("string").alias(c) if c in ("page_id", "refers_to") else F.col(c) for c in typed.columns]
     records = typed.select(*whole_ids).mapInPandas(run, "record binary")
-    # Two line ends close every record, so they serve as the text format's line separator.
-    records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").text(folder)
+    # Two line ends close every record, so they serve as the text format's line separator.  Archives are gzipped as usual.
+    records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
 
 
 def _parsed(record: bytes) -> tuple:
