@@ -13,7 +13,7 @@ from blotter.llm.decontamination import decontaminated
 from blotter.llm.packing import packed_digest
 from blotter.llm.secrets import redacted
 from blotter.llm.simhash import fingerprint, near_duplicate_groups
-from blotter.llm.store import saved
+from blotter.llm.store import saved, use_small_batches
 from blotter.llm.toxicity import ToxicityModel, labelled_documents
 from blotter.sources.tables import read_table
 
@@ -26,6 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group linked by fingerprints at most two bits apart: that with the smallest doc_id."""
+    use_small_batches(spark)
     numbered = saved(
         docs.select(
             F.struct(*docs.columns).alias("document"),
