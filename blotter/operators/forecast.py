@@ -357,12 +357,13 @@ def fit_models(
     keys: Sequence[str],
     time_col: str = "ds",
     hourly: bool = False,
-    changepoint_prior_scale: float = DEFAULT_CHANGEPOINT_PRIOR_SCALE,
+    changepoint_prior_scale: float | str = DEFAULT_CHANGEPOINT_PRIOR_SCALE,
     special_days: DataFrame | None = None,
 ) -> DataFrame:
     """One model row per series (status 'too_short' for fewer than 2 rows).
 
     An unkeyed series gives one row keyed by the constant `_series`.
+    `changepoint_prior_scale` is a number or names the key that holds it.
 
     `series` holds (*keys, time_col, y) with one row per time.  With
     `special_days` (holiday, ds, lower_window, upper_window) every
@@ -391,7 +392,10 @@ def fit_models(
                 if fs is not None:
                     for f in fs:
                         matrix[r, col[f]] = 1.0
-        result = fit_series(t_days, pdf["y"].to_numpy(), changepoint_prior_scale, hourly, matrix, present)
+        scale = changepoint_prior_scale
+        if isinstance(scale, str):
+            scale = float(pdf[scale].iloc[0])
+        result = fit_series(t_days, pdf["y"].to_numpy(), scale, hourly, matrix, present)
         row = {k: pdf[k].iloc[0] for k in group_keys}
         row.update(result)
         return pd.DataFrame([{name: row.get(name) for name in names}])

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import crime_hour, crime_hour_of_day, parse_crime_day
-
+from blotter.operators.geo import with_single_row
 
 
 def daily_counts(df: DataFrame, date_col: str = "crimedate", keys: Sequence[str] = ()) -> DataFrame:
@@ -86,6 +86,32 @@ def weekday_hour_profile(df: DataFrame, date_col: str = "crimedate", time_col: s
     )
 
 
+def weekly_surges(df: DataFrame, keys: Sequence[str], date_col: str = "crimedate", weeks: int = 52, surge_from: float = 3.0) -> DataFrame:
+    """Each series' weekly counts against the mean of the `weeks` weeks before, with abrupt rises marked.
+
+    Weeks run from Monday and count only if the data's span covers all of their
+    days.  The score, twice the difference of the square roots, is near a
+    standard normal value for Poisson counts.  A series is one row per week, so
+    the window over it stays short however many incidents it has.
+    """
+    days = daily_counts(df, date_col, keys)
+    weekly = days.groupBy(*keys, F.trunc("ds", "week").alias("week_start")).agg(
+        F.sum("y").alias("n"), F.min("ds").alias("_first"), F.max("ds").alias("_last")
+    )
+    span = weekly.agg(
+        F.trunc(F.date_add(F.min("_first"), 6), "week").alias("_from"), F.trunc(F.date_sub(F.max("_last"), 6), "week").alias("_to")
+    )
+    used = with_single_row(weekly.drop("_first", "_last"), span).where("week_start BETWEEN _from AND _to")
+    before = Window.partitionBy(*keys).orderBy("_week").rangeBetween(-weeks, -1)
+    counted = used.withColumn("_week", (F.date_diff("week_start", "_from") / 7).cast("int")).withColumn(
+        "expected", F.coalesce(F.sum("n").over(before), F.lit(0)) / F.lit(weeks)
+    )
+    score = 2 * (F.sqrt("n") - F.sqrt("expected"))
+    return counted.where(F.col("_week") >= weeks).select(
+        *keys, "week_start", "n", "expected", score.alias("score"), (score >= surge_from).alias("surge")
+    )
+
+
 def counts_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Rows per distinct combination of `keys` (nulls are a value of their own)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

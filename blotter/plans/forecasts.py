@@ -11,8 +11,9 @@ rescanning or refitting.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import forecast as fc
@@ -27,6 +28,8 @@ HORIZON_HOURS = 720
 MODEL_COLUMNS = ["status", "n_obs", "n_changepoints", "y_scale", "k", "m", "deltas", "betas", "sigma"]
 # First day held out by the hold-out evaluation.
 HOLDOUT_START = dt.date(2016, 1, 1)
+# Last days fitted on in the rolling backtest: the ends of four quarters.
+BACKTEST_CUTOFFS = (dt.date(2015, 12, 31), dt.date(2016, 3, 31), dt.date(2016, 6, 30), dt.date(2016, 9, 30))
 
 # Reference SQL (DuckDB) over incident_store: the category series, changepoint dates and forecast dates.
 CATEGORY_SERIES_SQL = f"""
@@ -149,6 +152,55 @@ def holdout_error_by_district_category(spark: SparkSession, base_dir: str, holdo
     return holdout_error(spark, series, keys, holdout_start, "holdout-district-models")
 
 
+def backtest(
+    spark: SparkSession, series: DataFrame, key: str, cutoffs: Sequence[dt.date], horizons: Sequence[int], prior_scales: Sequence[float]
+) -> DataFrame:
+    """Forecast error of every series for each cut-off date, horizon in days and changepoint prior scale.
+
+    Models are fitted on the days up to the cut-off, all in one distributed
+    job.  `mae` is null where fewer than two days could be fitted or none
+    scored; `chosen` marks the series' scale with the least average error.
+    """
+    series = written(spark, series, "backtest-series")
+    cut = series.withColumn("cutoff", F.explode(F.array(*map(F.lit, cutoffs))))
+    each_scale = F.explode(F.array(*(F.lit(float(s)) for s in prior_scales)))
+    each_horizon = F.explode(F.array(*map(F.lit, horizons)))
+    keys = [key, "cutoff", "prior_scale"]
+
+    train = cut.where("ds <= cutoff").withColumn("prior_scale", each_scale)
+    models = fitted(spark, train, keys, "backtest-models", changepoint_prior_scale="prior_scale")
+    ahead = F.date_diff("ds", "cutoff")
+    test = cut.where(ahead.between(1, max(horizons))).withColumn("prior_scale", each_scale)
+    pairs = _pair_on_series(test, fc.predict(models, test.select(*keys, "ds"), keys), keys)
+    errors = (
+        pairs.withColumn("horizon", each_horizon)
+        .where(ahead <= F.col("horizon"))
+        .groupBy(*keys, "horizon")
+        .agg(F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"))
+    )
+    days = cut.withColumn("horizon", each_horizon).groupBy(key, "cutoff", "horizon").agg(
+        F.count_if(ahead <= 0).alias("n_train"), F.count_if(ahead.between(1, F.col("horizon"))).alias("n_scored")
+    )
+    scored = fc._null_safe_join(days.withColumn("prior_scale", each_scale), errors, [*keys, "horizon"], "left")
+    average = F.avg("mae").over(Window.partitionBy(key, "prior_scale"))
+    best = F.min(F.when(F.col("_average").isNotNull(), F.struct("_average", "prior_scale"))).over(Window.partitionBy(key))
+    return scored.withColumn("_average", average).select(
+        key, "cutoff", "horizon", "prior_scale", "n_train", "n_scored", "mae",
+        F.coalesce(best["prior_scale"] == F.col("prior_scale"), F.lit(False)).alias("chosen"),
+    )
+
+
+def rolling_forecast_backtest(
+    spark: SparkSession,
+    base_dir: str,
+    cutoffs: Sequence[dt.date] = BACKTEST_CUTOFFS,
+    horizons: Sequence[int] = (7, 30, 90),
+    prior_scales: Sequence[float] = (0.05, 0.2, 0.8, 3.2),
+) -> DataFrame:
+    """Forecast error of each category over rolling cut-off dates, to choose its changepoint prior scale."""
+    return backtest(spark, category_series(spark, base_dir), "description", cutoffs, horizons, prior_scales)
+
+
 def _pair_on_series(test: DataFrame, predicted: DataFrame, keys: list[str]) -> DataFrame:
     """Test rows with the prediction for the same series and day (null-safe on the series keys)."""
     p = predicted.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("ds").alias("_ds"), "yhat")

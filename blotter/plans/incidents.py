@@ -53,6 +53,17 @@ SELECT 'week', date_trunc('week', d)::DATE, description, count(*) FROM r WHERE d
 UNION ALL
 SELECT 'month', date_trunc('month', d)::DATE, description, count(*) FROM r WHERE d IS NOT NULL GROUP BY ALL
 """
+WEEKLY_SURGE_SQL = f"""
+WITH d AS (SELECT district, description, {_STORE_DAY_SQL} AS ds FROM incident_store),
+b AS (SELECT date_trunc('week', min(ds) + 6)::DATE AS first, date_trunc('week', max(ds) - 6)::DATE AS last FROM d),
+w AS (SELECT district, description, date_trunc('week', ds)::DATE AS week_start, count(*) AS n
+      FROM d, b WHERE ds >= first AND ds < last + 7 GROUP BY ALL),
+e AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY district, description ORDER BY week_start
+                                      RANGE BETWEEN INTERVAL 364 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING), 0) / 52.0 AS expected FROM w)
+SELECT district, description, week_start, n, expected::DOUBLE AS expected,
+       2 * (sqrt(n) - sqrt(expected)) AS score, 2 * (sqrt(n) - sqrt(expected)) >= 3 AS surge
+FROM e, b WHERE week_start >= first + 364
+"""
 
 
 def _store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,6 +131,11 @@ def weekday_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.weekday_hour_profile(_store(spark, base_dir))
 
 
+def weekly_surge_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly incidents per district and category against the year before, with abrupt rises marked."""
+    return series.weekly_surges(_store(spark, base_dir), ["district", "description"])
+
+
 def auto_theft_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Auto thefts per day in 2015 and 2016: the slice's rows counted per valid day."""
     sliced = slice_incidents(_store(spark, base_dir), years=(2015, 2016), limit=None, category="AUTO THEFT")

@@ -55,6 +55,18 @@ WITH k AS ({KEPT_UPDATES_SQL})
 SELECT {_COLS} FROM incident_store s WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.id = s.id AND k.crimeyear = s.crimeyear)
 UNION ALL SELECT {_COLS} FROM k
 """
+INCIDENT_VERSION_HISTORY_SQL = f"""
+WITH l AS (
+  SELECT *, row_number() OVER (PARTITION BY id, crimeyear, loaded_at
+                               ORDER BY {", ".join(c + " DESC NULLS LAST" for c in VALUE_COLUMNS)}) AS rn
+  FROM ({_ACCEPTED_SQL})),
+s AS (SELECT {_COLS}, NULL::TIMESTAMP AS valid_from FROM incident_store UNION ALL SELECT {_COLS}, loaded_at FROM l WHERE rn = 1),
+c AS (
+  SELECT *, row_number() OVER w AS place, {" AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in VALUE_COLUMNS)} AS repeats
+  FROM s WINDOW w AS (PARTITION BY id, crimeyear ORDER BY valid_from NULLS FIRST))
+SELECT {_COLS}, valid_from, lead(valid_from) OVER (PARTITION BY id, crimeyear ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM c WHERE place = 1 OR NOT repeats
+"""
 UPDATE_CHANGE_SUMMARY_SQL = f"""
 WITH k AS ({KEPT_UPDATES_SQL})
 SELECT s.id, s.crimeyear,
@@ -158,6 +170,16 @@ def upsert_incident_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_clean_parquet(spark, path + "/table")
 
 
+def incident_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each keyed incident through all correction batches, with the time it was valid.
+
+    The rejected rows go, with a reason, to a new folder `version-history-rejected`.
+    """
+    history, rejected = keyed.version_history(_store(spark, base_dir), _updates(spark, base_dir))
+    rejected.write.parquet(new_work_path(spark, "version-history-rejected"))
+    return history
+
+
 def update_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each stored incident a correction restates: the columns the correction changes."""
     kept, _rejected = keyed.latest_kept_rows(_updates(spark, base_dir))
