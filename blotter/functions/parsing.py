@@ -169,6 +169,11 @@ def content_fingerprint(columns: list[str]) -> Column:
     return F.to_json(F.array(*[F.col(c) for c in columns]))
 
 
+def content_digest(columns: list[str]) -> Column:
+    """The 16-byte MD5 of a row's fingerprint, for grouping and storing contents at a fixed size."""
+    return F.unhex(F.md5(content_fingerprint(columns)))
+
+
 def content_id(columns: list[str], occurrence: Column) -> Column:
     """Repeatable UUID-shaped id from row content and its occurrence number.
 

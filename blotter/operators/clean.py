@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.parsing import content_fingerprint, content_id, incident_year, parse_latitude, parse_longitude
+from blotter.functions.parsing import content_digest, content_id, incident_year, parse_latitude, parse_longitude
 from blotter.schemas import CLEAN_COLUMNS, FEED_COLUMNS
 
 
 # Most copies of one record expanded by one task.
 EXPANSION_BLOCK = 1 << 17
+# Days that sort before all others: of earlier batches, and of records without a time.
+BEFORE_ALL, UNDATED = "0001-01-01", "0001-01-02"
 
 
 def with_content_ids(
@@ -27,40 +29,45 @@ def with_content_ids(
 
     Exact copies (equal also in `order_col`) are first collapsed into one row
     with a count, so a record delivered many times never lands in one task as
-    many rows; the copies are expanded again after numbering.
+    many rows; the copies are expanded again after numbering.  Numbering runs
+    per content and day and starts from the content's count on earlier days,
+    so a content that keeps arriving is spread over as many tasks as days.
 
-    `prior_occurrences` (columns `fingerprint`, `n`) lets a later batch carry
-    on the numbering where earlier batches of the same feed stopped.
+    `prior_occurrences` (columns `digest`, `n`) lets a later batch carry on
+    the numbering where earlier batches of the same feed stopped.
 
     Returns the 12 feed columns, `order_col` and `id`, one row per input row.
     """
-    copies = feed.groupBy(*FEED_COLUMNS, order_col).agg(F.count(F.lit(1)).alias("_copies"))
-    earlier = Window.partitionBy(*FEED_COLUMNS).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    prior = None
+    copies = (
+        feed.groupBy(*FEED_COLUMNS, order_col)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_digest", content_digest(FEED_COLUMNS))
+        .withColumn("_day", F.coalesce(F.to_date(order_col), F.lit(UNDATED).cast("date")))
+    )
+    per_day = copies.groupBy("_digest", "_day").agg(F.sum("_copies").alias("_n"))
     if prior_occurrences is not None:
-        prior = prior_occurrences.select(F.col("fingerprint").alias("_fp"), F.col("n").alias("_prior"))
+        prior = prior_occurrences.select(F.col("digest").alias("_digest"), F.lit(BEFORE_ALL).cast("date").alias("_day"), F.col("n").alias("_n"))
+        per_day = per_day.unionByName(prior)
+    earlier_days = Window.partitionBy("_digest").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select("_digest", "_day", F.sum("_n").over(earlier_days).alias("_carried")).where("_carried > 0")
+    earlier = Window.partitionBy("_digest", "_day").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
 
     def numbered(rows: DataFrame) -> DataFrame:
-        out = rows.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
-        if prior is not None:
-            out = out.withColumn("_fp", content_fingerprint(FEED_COLUMNS)).join(prior, "_fp", "left")
-            out = out.withColumn("_before", F.col("_before") + F.coalesce(F.col("_prior"), F.lit(0)))
-        return out.select(*FEED_COLUMNS, order_col, "_before", "_copies")
+        within_day = F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
+        out = rows.withColumn("_within_day", within_day).join(carried, ["_digest", "_day"], "left")
+        before = F.col("_within_day") + F.coalesce("_carried", F.lit(0))
+        return out.select(*FEED_COLUMNS, order_col, before.alias("_before"), "_copies")
 
     hot = F.col("_copies") > EXPANSION_BLOCK
     # Ordinary rows: copies are expanded where they were numbered.
     ordinary = numbered(copies).where(~hot).select(
         *FEED_COLUMNS, order_col, (F.col("_before") + 1).alias("_first"), (F.col("_before") + F.col("_copies")).alias("_last")
     )
-    # Very large copy groups (normally none): only the contents that have one
-    # are numbered again, and their copies are cut into blocks of at most
-    # EXPANSION_BLOCK occurrences that are spread over tasks before expanding.
-    hot_contents = copies.where(hot).select(*[F.col(c).alias(f"_h_{c}") for c in FEED_COLUMNS]).distinct()
-    same = None
-    for c in FEED_COLUMNS:
-        term = F.col(c).eqNullSafe(F.col(f"_h_{c}"))
-        same = term if same is None else same & term
-    hot_rows = numbered(copies.join(hot_contents, same, "left_semi")).where(hot)
+    # Very large copy groups (normally none): only the contents and days that
+    # have one are numbered again, and their copies are cut into blocks of at
+    # most EXPANSION_BLOCK occurrences that are spread over tasks before expanding.
+    hot_days = copies.where(hot).select("_digest", "_day").distinct()
+    hot_rows = numbered(copies.join(hot_days, ["_digest", "_day"], "left_semi")).where(hot)
     last_block = ((F.col("_copies") - 1) / EXPANSION_BLOCK).cast("long")
     blocks = hot_rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("_block"))
     blocks = blocks.repartition(F.col("_block"), *FEED_COLUMNS).select(
@@ -76,8 +83,8 @@ def with_content_ids(
     )
 
 
-def clean_incident_columns(feed_with_ids: DataFrame, id_col: str | Column = "id") -> DataFrame:
-    """Emit the 15 clean incident columns in table order, one row per feed row.
+def clean_incident_columns(feed_with_ids: DataFrame, id_col: str | Column = "id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Emit the 15 clean incident columns in table order, then those in `keep`, one row per feed row.
 
     The year comes from the date text without validating the date, the
     coordinates are parsed from `latlon` (-1.0 when blank), `location` is
@@ -91,7 +98,7 @@ def clean_incident_columns(feed_with_ids: DataFrame, id_col: str | Column = "id"
         "lon": parse_longitude("latlon").alias("lon"),
         "address": F.col("location").alias("address"),
     }
-    return feed_with_ids.select(*[exprs.get(c, F.col(c)) for c in CLEAN_COLUMNS])
+    return feed_with_ids.select(*[exprs.get(c, F.col(c)) for c in [*CLEAN_COLUMNS, *keep]])
 
 
 def with_row_ids(feed: DataFrame) -> DataFrame:

@@ -6,18 +6,21 @@ checks them, appends their clean rows to year-partitioned Parquet and inserts
 the valid new keys into the keyed table.  The state lives in one folder:
 
 * ``clean/`` - the year-partitioned Parquet of clean rows;
-* ``occurrences/run=<first>_<last>/`` - rows per content fingerprint in each
-  run, so a later run can carry on the occurrence numbering that ids use;
-* ``progress/`` - one small JSON record per run, ``started`` before any
-  write and ``done`` after all of them.  The last ``done`` record names the
-  last fully loaded arrival day.
+* ``staging/`` - each run's clean rows with their arrival day;
+* ``occurrences/`` - how often each content arrived, as 16-byte digests in
+  folders by the run's first arrival day and the incident year.  Later runs
+  carry on the occurrence numbering from it, and read only the incident years
+  that their own rows are from;
+* ``progress/`` - ``started`` before a run writes anything, and after all its
+  writes ``done`` with one record per arrival day.  The last ``done`` day is
+  the last fully loaded one.
 
 Ids depend only on content and on the occurrence number in arrival order, so
 loading the days in one run or in many gives the same rows and ids as the
 whole-feed ETL.  A run that stopped half-way leaves a ``started`` record
 without ``done``; the next run then removes from its batch every row whose id
 is already stored, so nothing is loaded twice, and its own occurrence counts
-overwrite the partial ones.  Days at or before the last loaded day are never
+replace the partial ones, as it starts on the same day.  Days at or before the last loaded day are never
 loaded again.
 """
 
@@ -26,10 +29,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.parsing import content_fingerprint
+from blotter.functions.parsing import content_digest, incident_year
 from blotter.operators import keyed
 from blotter.operators.clean import clean_incident_columns, with_content_ids
 from blotter.schemas import CLEAN_COLUMNS, FEED_COLUMNS
@@ -38,7 +41,8 @@ from blotter.sources.tables import read_table
 from blotter.sources.workspace import new_work_path
 from blotter.plans.storage import keyed_table_from_store
 
-PROGRESS_SCHEMA = "run string, state string, first_day date, last_day date"
+PROGRESS_SCHEMA = "state string, day date, n long"
+OCCURRENCES_SCHEMA = "digest binary, n long, first_day date, incident_year int"
 
 
 class ArrivalDayLoader:
@@ -67,42 +71,35 @@ class ArrivalDayLoader:
                 return None
             raise
 
-    def _progress(self) -> DataFrame | None:
-        return self._read_if_present(
-            lambda: self.spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", True).json(self._path("progress"))
-        )
-
     def _stored_ids(self, clean_path: str) -> DataFrame | None:
         return self._read_if_present(lambda: read_clean_parquet(self.spark, clean_path).select("id"))
 
-    def _mark(self, run: str, state: str, first: dt.date, last: dt.date) -> None:
-        record = [(run, state, first, last)]
-        df = self.spark.createDataFrame(record, PROGRESS_SCHEMA).coalesce(1)
-        df.write.mode("overwrite").json(self._path("progress", f"{state}-{run}"))
+    def _record(self, state: str, run: str, days: DataFrame) -> None:
+        """Write one progress record per row of `days` (day, n), in one file."""
+        records = days.select(F.lit(state).alias("state"), "day", "n").coalesce(1)
+        records.write.mode("overwrite").json(self._path("progress", f"{state}-{run}"))
 
-    def _log(self) -> list:
-        """The progress records (one or two small rows per run), read once per run."""
-        progress = self._progress()
-        return [] if progress is None else progress.collect()
+    def loaded_days(self) -> DataFrame:
+        """Every fully loaded arrival day with its number of records."""
+        progress = self._read_if_present(self._progress)
+        if progress is None:
+            progress = self.spark.createDataFrame([], PROGRESS_SCHEMA)
+        return progress.where("state = 'done'").select("day", "n")
 
-    @staticmethod
-    def _frontier(log: list) -> dt.date | None:
-        done = [r.last_day for r in log if r.state == "done"]
-        return max(done) if done else None
+    def _progress(self) -> DataFrame:
+        return self.spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", True).json(self._path("progress"))
 
     def last_loaded_day(self) -> dt.date | None:
         """The last arrival day whose rows are fully loaded, or None before the first run."""
-        return self._frontier(self._log())
+        return self._position()[0]
 
-    @classmethod
-    def _unfinished(cls, log: list) -> bool:
-        """True when a run started beyond the last loaded day and never finished."""
-        frontier = cls._frontier(log)
-        return any(r.state == "started" and (frontier is None or r.last_day > frontier) for r in log)
-
-    @staticmethod
-    def _done_runs(log: list) -> list[str]:
-        return sorted({r.run for r in log if r.state == "done"})
+    def _position(self) -> tuple[dt.date | None, bool]:
+        """The last fully loaded day, and whether a run started after it and never finished."""
+        progress = self._read_if_present(self._progress)
+        if progress is None:
+            return None, False
+        done, started = progress.agg(F.expr("max(day) FILTER (WHERE state = 'done')"), F.expr("max(day) FILTER (WHERE state = 'started')")).first()
+        return done, started is not None and (done is None or started > done)
 
     # -- one run -----------------------------------------------------------------------------
     def _next_range(self, last: dt.date | None, until: dt.date | None, max_days: int | None) -> tuple[dt.date, dt.date] | None:
@@ -122,13 +119,25 @@ class ArrivalDayLoader:
             end = pending.agg(F.max("arrival_day")).first()[0]
         return first, end
 
-    def _prior_occurrences(self, batch: DataFrame, runs: list[str]) -> DataFrame | None:
-        if not runs:
+    def _prior_occurrences(self, batch: DataFrame, first: dt.date) -> DataFrame | None:
+        """How often the contents of `batch` arrived before `first`."""
+        counts = self._read_if_present(lambda: self.spark.read.schema(OCCURRENCES_SCHEMA).parquet(self._path("occurrences")))
+        if counts is None:
             return None
-        paths = [self._path("occurrences", f"run={r}") for r in runs]
-        counts = self.spark.read.parquet(*paths)
-        wanted = batch.select(content_fingerprint(FEED_COLUMNS).alias("fingerprint")).distinct()
-        return counts.join(wanted, "fingerprint", "left_semi").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+        # Equal contents have equal dates, so other incident years can't hold any; a four-digit year has few values.
+        years = [r[0] for r in batch.select(self._incident_year()).distinct().collect()]
+        counts = counts.where((F.col("first_day") < F.lit(first)) & F.col("incident_year").isin(years))
+        wanted = batch.select(content_digest(FEED_COLUMNS).alias("digest")).distinct()
+        return counts.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.sum("n").alias("n"))
+
+    @staticmethod
+    def _incident_year() -> Column:
+        return F.coalesce(incident_year("crimedate"), F.lit(-1)).alias("incident_year")
+
+    def _store_occurrences(self, batch: DataFrame, first: dt.date) -> None:
+        """Write how often each content is in the run that starts on day `first`."""
+        counts = batch.groupBy(self._incident_year(), content_digest(FEED_COLUMNS).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+        write_parquet_by_year(counts, self._path("occurrences", f"first_day={first}"), by="incident_year", mode="overwrite")
 
     def run_once(self, until: dt.date | None = None, max_days: int | None = 1) -> tuple[dt.date, dt.date] | None:
         """Load the next `max_days` arrival days (all pending days for None), up to `until`.
@@ -137,22 +146,23 @@ class ArrivalDayLoader:
         """
         if not self.spark.catalog.tableExists(self.table):
             raise ValueError(f"keyed table {self.table} does not exist")
-        log = self._log()
-        recovering = self._unfinished(log)
-        span = self._next_range(self._frontier(log), until, max_days)
+        loaded, recovering = self._position()
+        span = self._next_range(loaded, until, max_days)
         if span is None:
             return None
         first, last = span
         run = f"{first:%Y%m%d}_{last:%Y%m%d}"
-        self._mark(run, "started", first, last)
+        self._record("started", run, self.spark.createDataFrame([(first, None)], "day date, n long"))
 
-        batch = self.feed.where(F.col("arrival_day").between(F.lit(first), F.lit(last))).drop("arrival_day")
-        numbered = with_content_ids(batch, prior_occurrences=self._prior_occurrences(batch, self._done_runs(log)))
+        batch = self.feed.where(F.col("arrival_day").between(F.lit(first), F.lit(last)))
+        numbered = with_content_ids(batch, prior_occurrences=self._prior_occurrences(batch, first))
         # The run's clean rows are written once, so the Parquet copy and the
         # keyed table get the very same rows, and a retry rewrites the same folder.
         staging = self._path("staging", f"run={run}")
-        clean_incident_columns(numbered).write.mode("overwrite").parquet(staging)
-        clean = self.spark.read.parquet(staging).select(*CLEAN_COLUMNS)
+        by_day = clean_incident_columns(numbered.withColumn("arrival_day", F.to_date("received_at")), keep=("arrival_day",))
+        by_day.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.schema(by_day.schema).parquet(staging)
+        clean = staged.select(*CLEAN_COLUMNS)
         clean_path = self._path("clean")
         fresh = clean
         if recovering:
@@ -163,9 +173,8 @@ class ArrivalDayLoader:
         accepted, rejected = keyed.split_accepted(clean)
         rejected.write.mode("overwrite").parquet(self._path("rejected", f"run={run}"))
         keyed.insert_new_rows(self.spark, self.table, accepted)
-        counts = batch.groupBy(content_fingerprint(FEED_COLUMNS).alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(self._path("occurrences", f"run={run}"))
-        self._mark(run, "done", first, last)
+        self._store_occurrences(batch, first)
+        self._record("done", run, staged.groupBy(F.col("arrival_day").alias("day")).agg(F.count(F.lit(1)).alias("n")))
         return first, last
 
     def run(self, until: dt.date | None = None, max_days: int | None = 1) -> list[tuple[dt.date, dt.date]]:
@@ -193,7 +202,7 @@ def daily_incremental_load(
     `daily_tail` days before the last arrival day, and the last days are then
     loaded one day per run, as the daily rerun does.  Catch-up starts load
     their pending days in runs of `days_per_run` days (all in one run by
-    default).  Returns the keyed table after all days.
+    default); each day is still staged and recorded by itself.  Returns the keyed table after all days.
     """
     store = read_table(spark, base_dir, "incident_store").select(*CLEAN_COLUMNS)
     table = keyed_table_from_store(spark, store)

@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.parsing import content_digest
 from blotter.operators import keyed
 from blotter.operators.clean import clean_feed, with_content_ids
 from blotter.plans import feed as feed_jobs
@@ -119,6 +120,8 @@ def test_daily_load_survives_a_stop_inside_a_run(spark, sf0001, monkeypatch):
     loads.ArrivalDayLoader(spark, feed, table, state).run(max_days=700)
     want = storage.etl_incidents_to_keyed_table(spark, sf0001)
     assert normalise(loader.keyed_rows().collect()) == normalise(want.collect())
+    arrived = feed.groupBy(F.to_date("received_at").alias("day")).count()
+    assert sorted(map(tuple, loader.loaded_days().collect())) == sorted(map(tuple, arrived.collect()))
     parquet = read_clean_parquet(spark, os.path.join(state, "clean"))
     assert parquet.count() == feed.count() == parquet.select("id").distinct().count()
 
@@ -128,6 +131,19 @@ def test_key_derived_ids_job_shape(spark, sf0001):
     assert df.columns == [*FEED_COLUMNS, "received_at", "id"]
 
 
+def test_ids_of_a_content_that_arrives_on_many_days(spark):
+    """Numbering goes on from day to day, after earlier batches, with records without a time first."""
+    row = tuple(f"v{i}" for i in range(12))
+    start = dt.datetime(2015, 1, 1)
+    times = [None, *(start + dt.timedelta(hours=7 * i) for i in range(60))]
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz"
+    feed = spark.createDataFrame([(*row, t) for t in reversed(times)], schema)
+    earlier = feed.limit(1).select(content_digest(FEED_COLUMNS).alias("digest"), F.lit(5).cast("long").alias("n"))
+    for prior, seen in ((None, 0), (earlier, 5)):
+        got = {r.received_at: r.id for r in with_content_ids(feed, prior_occurrences=prior).collect()}
+        assert got == {t: _expected_id(row, seen + k) for k, t in enumerate(times, start=1)}
+
+
 def test_ids_for_a_hot_copy_group_are_split_into_blocks(spark, monkeypatch):
     """A record delivered many times: every copy gets its own occurrence number and id."""
     from blotter.operators import clean
