@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.sources.tables import read_table
@@ -40,6 +40,32 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema).withColumn("hash", F.xxhash64("template_pair"))
 
 
+def pairs_in_order(hits: Column, pairs: Column) -> Column:
+    """The most word pairs of a notice that stand in its order, each counted once, within about its length.
+
+    `hits` are (place, template_place) of one placement.  Every pair that the
+    notice may lack leaves room for NEIGHBOURS words put in.  `latest` has, per
+    place in the notice, the latest starts of the chains of 1, 2, ... hits that
+    end there or before; chains that have become too long are dropped.
+    """
+    room = pairs + NEIGHBOURS * F.floor(pairs * (1 - NOTICE_SHARE))
+    none = F.array().cast("array<int>")
+    # Of hits on one word, the last in the notice comes first, so that no chain takes two of them.
+    ordered = F.array_sort(F.transform(hits, lambda h: F.struct(h["place"].alias("place"), (-h["template_place"]).alias("back"))))
+
+    def add(done: Column, hit: Column) -> Column:
+        before = F.coalesce(F.get(done["latest"], -hit["back"] - 1), none)
+        chain = F.filter(F.concat(F.array(hit["place"]), before), lambda start: hit["place"] - start < room)
+        latest = F.transform(
+            done["latest"], lambda starts, i: F.when(i >= -hit["back"], F.zip_with(starts, chain, lambda a, b: F.greatest(a, b))).otherwise(starts)
+        )
+        return F.struct(F.greatest(done["most"], F.size(chain)).alias("most"), latest.alias("latest"))
+
+    start = F.struct(F.lit(0).alias("most"), F.transform(F.sequence(F.lit(1), pairs), lambda _: none).alias("latest"))
+    enough = F.size(F.array_distinct(hits["template_place"])) >= NOTICE_SHARE * pairs
+    return F.when(enough, F.aggregate(ordered, start, add)["most"]).otherwise(0)
+
+
 def find_licenses(docs: DataFrame, carry: list[str], text: str = "text") -> DataFrame:
     """The `carry` columns of every row of `docs`, with n_words and what names or quotes a licence.
 
@@ -47,8 +73,9 @@ def find_licenses(docs: DataFrame, carry: list[str], text: str = "text") -> Data
     The hashes of all pairs of neighbouring words meet those of the templates;
     matches of one template on one diagonal (word place less template place)
     vote for it standing there.  A phrase needs all its pairs.  For notices,
-    neighbouring diagonals are merged, and the placement is kept if it holds
-    NOTICE_SHARE of the pairs.  Columns: n_phrases (places of phrases),
+    neighbouring diagonals are merged, and the placement is kept if
+    NOTICE_SHARE of the pairs stand there in order, each counted once, within
+    about the notice's length.  Columns: n_phrases (places of phrases),
     first_word and last_word (their smallest and largest start, else null),
     phrase_labels, labels (with the notices'), and score: the best share of a
     template found, 0 for none.  Null and empty texts have no words.
@@ -70,18 +97,22 @@ def find_licenses(docs: DataFrame, carry: list[str], text: str = "text") -> Data
     matches = (
         rolling.join(F.broadcast(template_pairs(docs.sparkSession)), F.xxhash64("pair") == F.col("hash"))
         .where("pair = template_pair")
-        .select(*row, "template", "is_phrase", "pairs", "label", (F.col("place") - F.col("template_place")).alias("diagonal"))
+        .select(*row, "template", "is_phrase", "pairs", "label", "place", "template_place", (F.col("place") - F.col("template_place")).alias("diagonal"))
         .repartition("row_id")
     )
-    template = ["template", "is_phrase", "pairs", "label"]
-    votes = matches.groupBy(*row, *template, "diagonal").agg(F.count("*").alias("votes"))
     along = Window.partitionBy("row_id", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal", 1, -(10**9)).over(along) > F.when(F.col("is_phrase"), 0).otherwise(NEIGHBOURS)
     placements = (
-        votes.withColumn("apart", apart.cast("int"))
-        .withColumn("placement", F.sum("apart").over(along))
-        .groupBy(*row, *template, "placement")
-        .agg(F.min("diagonal").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.col("pairs")).alias("share"))
+        matches.withColumn("apart", apart.cast("int"))
+        .withColumn("placement", F.sum("apart").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*row, "template", "is_phrase", "pairs", "label", "placement")
+        .agg(
+            F.min("diagonal").alias("start"),
+            F.count("*").alias("votes"),
+            F.collect_list(F.when(~F.col("is_phrase"), F.struct("place", "template_place"))).alias("hits"),
+        )
+        .withColumn("held", F.when(F.col("is_phrase"), F.col("votes")).otherwise(pairs_in_order(F.col("hits"), F.col("pairs"))))
+        .withColumn("share", F.col("held") / F.col("pairs"))
     )
     named = F.col("label") != ""
     phrase = named & F.col("is_phrase") & (F.col("share") == 1)
