@@ -18,7 +18,7 @@ KINDS = {
     ),
     "access": (r"AKIA[A-Z0-9]{14}", r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16}", r"[0-9a-f]+", 0, 16),
-    # Any other long value of mixed characters: reported only if its owner alone has it.
+    # Any other long value of mixed characters: reported unless it is a copied example.
     "opaque": (r"[A-Za-z0-9_-]{24}", r"[A-Za-z0-9_-]+", 0, 24),
 }
 BASE_KINDS = ("assign", "access", "hex")
@@ -66,7 +66,7 @@ def find_secrets(docs: DataFrame, repository: Column, carry: list[str], text: st
     candidate values are counted over distinct repositories and owners:
     `copied` marks values that COPIED_FROM owners or more share, which are
     examples rather than live credentials.  Assignments, access keys and hex
-    strings are always listed; opaque values only if one owner has them.  Null
+    strings are always listed; opaque values only if they aren't copied.  Null
     and empty texts have no secrets, and a null repository is one of its own.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame, repository: Column, carry: list[str], text: st
     )
     secrets = (
         candidates.join(usage, "digest")
-        .where(span["kind"].isin(*BASE_KINDS) | (F.col("owners") == 1))
+        .where(span["kind"].isin(*BASE_KINDS) | (F.col("owners") < COPIED_FROM))
         .groupBy("row_id")
         .agg(F.array_sort(F.collect_list(listed)).alias("secrets"))
     )
