@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.store import saved
 from blotter.llm.words import LOWER_ALNUM, byte_blocks, utf8
 from blotter.sources.tables import read_table
 
 #: Characters of documents in one suffix array.
 SHARD = 8_000_000
-#: Characters of benchmark text that are broadcast at a time.
+#: Bytes of words, word numbers and item names in one broadcast index; as Python objects they take up to ten times as much.
 BENCHMARK_PART = 32_000_000
 OVERLAP = "n_words long, spans array<struct<start:long,stop:long>>, items array<string>, longest long"
 
@@ -35,21 +37,20 @@ def suffix_array(ids: np.ndarray, depth: int) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """The words, suffixes and windows of some benchmark items."""
+    """The words of some benchmark texts, as numbers, each text once; suffixes and windows are slices of them."""
 
-    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
+    def __init__(self, texts: list[tuple[Sequence[str], str | None]], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        self.suffixes: dict[bytes, set[str]] = defaultdict(set)
+        self.owners: dict[bytes, set[str]] = defaultdict(set)
         self.shortest, self.depth = window, 1
-        for item, text in items:
+        for items, text in texts:
             words = utf8(text).translate(LOWER_ALNUM).split()
             if not words:
                 continue
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], dtype=">u4").tobytes()
             size = min(window, len(words))
             self.shortest, self.depth = min(self.shortest, size), max(self.depth, len(words))
-            for start in range(len(words) - size + 1):
-                self.suffixes[ids[4 * start :]].add(item)
+            self.owners[ids].update(items)
         self.window = window
 
     def search(self, documents: list[str | None]) -> list[tuple]:
@@ -75,15 +76,15 @@ class BenchmarkIndex:
         spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
         items: dict[int, set[str]] = defaultdict(set)
         longest: dict[int, int] = defaultdict(int)
-        for suffix, owners in self.suffixes.items() if order else ():
-            prefix = suffix[: 4 * self.window]
-            size = len(prefix)
+        for ids, start, size, owners in self._windows() if order else ():
+            prefix = ids[start : start + size]
             low = bisect_left(order, prefix, key=lambda p: content[4 * p : 4 * p + size])
             if low == len(order) or content[4 * order[low] : 4 * order[low] + size] != prefix:
                 continue
             high = bisect_right(order, prefix, lo=low, key=lambda p: content[4 * p : 4 * p + size])
             places = held[order[low:high]]
             documents_hit = np.searchsorted(starts, places, side="right") - 1
+            suffix = ids[start:]
             # The suffix's longest matches stand next to where it would be inserted itself.
             at = bisect_left(order, suffix, lo=low, hi=high, key=lambda p: content[4 * p : 4 * p + len(suffix)])
             for i in {max(low, at - 1), min(high - 1, at)}:
@@ -93,10 +94,17 @@ class BenchmarkIndex:
                 spans[document].append((place, place + size // 4))
                 items[document] |= owners
         return [
-            (n, _merged(spans.get(i, ())), sorted(x for x in items.get(i, ()) if x is not None), longest.get(i, 0))
+            (n, _merged(spans.get(i, ())), sorted(items.get(i, ())), longest.get(i, 0))
             for i, n in enumerate(counts)
         ]
 
+    def _windows(self) -> Iterator[tuple[bytes, int, int, set[str]]]:
+        """Each text's word numbers with the start and size in bytes of each of its windows, and its items."""
+        for ids, owners in self.owners.items():
+            size = min(4 * self.window, len(ids))
+            for start in range(0, len(ids) - size + 1, 4):
+                yield ids, start, size, owners
+
 
 def _common(content: bytes, start: int, suffix: bytes) -> int:
     """Words that `content` from `start` on shares with the start of `suffix`."""
@@ -127,16 +135,21 @@ def with_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     windows and no hits; items without an item_id mark words but are not listed.
 
     Every task sorts the suffixes of its documents and looks up each benchmark
-    suffix by binary search.  The benchmark is broadcast in parts of bounded
-    size, one search of the documents for each, so it may grow.
+    suffix by binary search.  Items with the same text are merged first.  The
+    benchmark is then broadcast in parts of about BENCHMARK_PART, one search of
+    the documents for each, so it may grow.
     """
-    size = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    merged = benchmark.groupBy("text").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    benchmark = saved(merged, "benchmark-texts")
+    # A text of n bytes has at most n / 2 words, of 4 bytes each as numbers.
+    names = F.aggregate("items", F.lit(0), lambda done, item: done + F.octet_length(item) + 8)
+    size = benchmark.agg(F.coalesce(F.sum(3 * F.coalesce(F.octet_length("text"), F.lit(0)) + names), F.lit(0))).first()[0]
     parts = size // BENCHMARK_PART + 1
     found = []
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part) if parts > 1 else benchmark
-        items = [(r[0], r[1]) for r in rows.select(F.col("item_id").cast("string"), "text").collect()]
-        docs = docs.withColumn(f"overlap_{part}", _search(docs.sparkSession, items, window, text))
+        texts = [(r[0], r[1]) for r in rows.select("items", "text").collect()]
+        docs = docs.withColumn(f"overlap_{part}", _search(docs.sparkSession, texts, window, text))
         found.append(f"overlap_{part}")
     spans = F.array_sort(F.concat(*(F.col(c)["spans"] for c in found)))
     covered = F.aggregate(
@@ -157,8 +170,8 @@ def with_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     return docs.withColumn("overlap", overlap).drop(*found)
 
 
-def _search(spark: SparkSession, items: list[tuple], window: int, text: str) -> Column:
-    shared = spark.sparkContext.broadcast(BenchmarkIndex(items, window))
+def _search(spark: SparkSession, benchmark: list[tuple], window: int, text: str) -> Column:
+    shared = spark.sparkContext.broadcast(BenchmarkIndex(benchmark, window))
 
     @F.pandas_udf(OVERLAP)
     def search(texts: pd.Series) -> pd.DataFrame:

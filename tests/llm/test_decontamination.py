@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 
@@ -75,6 +76,14 @@ def test_affected_documents_are_removed(spark, documents):
     assert nothing.count() == 4
 
 
+def test_index_grows_with_the_length_of_a_text():
+    text = " ".join(f"w{i}" for i in range(3000))
+    index = decontamination.BenchmarkIndex([(("1",), text), (("2",), text)], 13)
+    assert len(pickle.dumps(index)) < 10 * len(text)
+    [(n_words, spans, _, longest)] = index.search(["x " + text])
+    assert (n_words, spans, longest) == (3001, [(1, 3001)], 3000)
+
+
 @given(ids=st.lists(st.integers(0, 3), min_size=1, max_size=60), depth=st.integers(1, 20))
 def test_suffix_array_order(ids, depth):
     order = decontamination.suffix_array(np.array(ids), depth).tolist()
