@@ -95,7 +95,9 @@ def pack_documents(
     A document's tokens are its text's ids by `tokenizer_file` and `end_id`; a
     null or empty text has only that id.  Whole windows are cut from long
     documents at once, and the rest is balanced within a task, so nothing is
-    shuffled and a task holds few documents at a time.  Columns: doc_id, start
+    shuffled and a task holds few documents at a time.  What doesn't fill a window
+    goes on to the task's next documents; only its last ones end in shorter
+    sequences.  Columns: doc_id, start
     (tokens of the document before the piece), length, ids (little-endian
     unsigned 32-bit), doc_tokens, sequence_id, offset (place in the sequence).
     """
@@ -108,16 +110,19 @@ def pack_documents(
         cache = worker_cache(shared.value, packed_ids)
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
+        left: list[tuple] = []
         for batch in batches:
             for key, content in zip(batch[doc_id], batch[text]):
-                waiting.append((key, _document_ids(cache, content) + end))
+                ids = _document_ids(cache, content) + end
+                waiting.append((key, ids, 0, len(ids) // 4))
                 if len(waiting) == BLOCK:
-                    rows = _sequences(waiting, capacity, sequence)
-                    sequence = rows[-1][5] + 1
+                    rows, left = _sequences(left + waiting, capacity, sequence)
+                    sequence = rows[-1][5] + 1 if rows else sequence
                     waiting = []
                     yield pd.DataFrame(rows, columns=names).astype({doc_id: "Int64"} if whole else {})
-        if waiting:
-            yield pd.DataFrame(_sequences(waiting, capacity, sequence), columns=names).astype({doc_id: "Int64"} if whole else {})
+        if left or waiting:
+            rows, _ = _sequences(left + waiting, capacity, sequence, last=True)
+            yield pd.DataFrame(rows, columns=names).astype({doc_id: "Int64"} if whole else {})
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     whole = id_type in ("bigint", "int")
@@ -131,24 +136,31 @@ def _document_ids(cache: PartCache, text: str | None) -> bytes:
     return b"".join(cache.values_of(text)) if text else b""
 
 
-def _sequences(documents: list[tuple], capacity: int, sequence: int) -> list[tuple]:
-    """Rows for all pieces of some (key, id bytes) documents."""
-    rows, rests = [], []
-    for key, ids in documents:
-        tokens = len(ids) // 4
-        cut = tokens - tokens % capacity
-        for start in range(0, cut, capacity):
-            rows.append((key, start, capacity, ids[4 * start : 4 * (start + capacity)], tokens, sequence, 0))
+def _sequences(parts: list[tuple], capacity: int, sequence: int, last: bool = False) -> tuple[list[tuple], list[tuple]]:
+    """Rows for the pieces of some (key, id bytes of the document, start, stop) parts, and the parts left over unless `last`."""
+    rows, rests, left = [], [], []
+    for key, ids, begin, stop in parts:
+        cut = stop - (stop - begin) % capacity
+        for start in range(begin, cut, capacity):
+            rows.append((key, start, capacity, ids[4 * start : 4 * (start + capacity)], len(ids) // 4, sequence, 0))
             sequence += 1
-        rests.append((cut, tokens - cut))
+        rests.append((cut, stop - cut))
     for window in pack([size for _, size in rests], capacity):
+        if not last and sum(length for _, _, length in window) < capacity:
+            for item, start, length in window:
+                (key, ids, *_), begin = parts[item], rests[item][0] + start
+                # Short windows may have cut a part that can stay whole.
+                if left and left[-1][1] is ids and left[-1][3] == begin:
+                    begin = left.pop()[2]
+                left.append((key, ids, begin, rests[item][0] + start + length))
+            continue
         offset = 0
         for item, start, length in window:
-            (key, ids), begin = documents[item], rests[item][0] + start
+            (key, ids, *_), begin = parts[item], rests[item][0] + start
             rows.append((key, begin, length, ids[4 * begin : 4 * (begin + length)], len(ids) // 4, sequence, offset))
             offset += length
         sequence += 1
-    return rows
+    return rows, left
 
 
 def packed_documents(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:

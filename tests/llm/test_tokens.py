@@ -92,6 +92,22 @@ def test_packed_documents(spark, sf001, library, documents, write_tables):
     assert packing.packed_digest(documents([(None, "a"), (2, "b"), (2, "b")])).count() == 3
 
 
+def test_only_the_last_sequences_of_a_task_are_short(spark, documents, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK", 4)
+    docs = documents([(i, "word " * (7 * i % 50)) for i in range(41)]).coalesce(1)
+    lengths, found = defaultdict(int), defaultdict(list)
+    for r in packing.pack_documents(docs, tokenizer_file, capacity=64).collect():
+        lengths[r.sequence_id] += r.length
+        found[r.doc_id, r.doc_tokens].append((r.start, r.length))
+    total = sum(lengths.values())
+    assert [n for _, n in sorted(lengths.items())][: total // 64] == [64] * (total // 64)
+    assert len(lengths) == total // 64 + (total % 64).bit_count()
+    assert len(found) == 41
+    for (_, tokens), pieces in found.items():
+        pieces.sort()
+        assert [s for s, _ in pieces] + [tokens] == [0] + [s + n for s, n in pieces]
+
+
 def test_differencing_balances_and_keeps_every_item():
     assert [w[0] for w in packing.differencing([8, 7, 6, 5, 4], 2)] == [16, 14]
     random.seed(1)
