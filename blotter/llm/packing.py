@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.bpe import PartCache, worker_cache
-from blotter.llm.store import use_small_batches
+from blotter.llm.store import prepare_workers
 from blotter.sources.tables import read_table
 
 #: Document ends that are balanced against each other at a time.
@@ -103,7 +103,7 @@ def pack_documents(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = packed_ids([end_id])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

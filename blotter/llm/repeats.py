@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.store import saved, use_small_batches
+from blotter.llm.store import saved, prepare_workers
 from blotter.llm.words import byte_blocks, utf8
 from blotter.sources.tables import read_table
 
@@ -156,7 +156,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     settled at once.  Where contexts under one symbol differ, the first document
     of each context is compared with those of the others window by window.
     """
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     key = ["doc_id", "content"]
     keyed = docs.select("doc_id", F.xxhash64("text").alias("content"), "text")
     schema = "n_words long, sha string, symbol array<long>, context array<long>, start array<long>, count array<long>"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.store import saved, use_small_batches
+from blotter.llm.store import saved, prepare_workers
 from blotter.llm.words import LOWER, utf8
 from blotter.sources.tables import read_table
 
@@ -138,7 +138,7 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     Null, empty and blank texts share fingerprint zero and are linked like any
     other; repeated rows stay and fall into one group.
     """
-    use_small_batches(spark)
+    prepare_workers(spark)
     documents = read_table(spark, tables, "documents")
     prints = saved(
         documents.select(

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.deploy import ship_to_executors
 from blotter.sources.workspace import new_work_path
 
-
 #: Rows that a Python task gets at a time; texts are long, and a batch is held in several copies.
 ROWS_IN_BATCH = 1000
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session pass at most ROWS_IN_BATCH rows at a time to Python, to bound the memory of its workers."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, and pass them at most ROWS_IN_BATCH rows at a time."""
+    ship_to_executors(spark)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= ROWS_IN_BATCH:
         spark.conf.set(key, ROWS_IN_BATCH)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.bpe import Encoder, byte_symbols, worker_cache
-from blotter.llm.store import use_small_batches
+from blotter.llm.store import prepare_workers
 from blotter.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text")
     table, those of all others from a cache that each Python worker fills.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
+    prepare_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     shared = spark.sparkContext.broadcast((definition, frequent_lengths(definition)))

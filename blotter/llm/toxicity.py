@@ -14,7 +14,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.store import saved, use_small_batches
+from blotter.llm.store import saved, prepare_workers
 from blotter.sources.tables import read_table
 
 #: Common English insults.
@@ -97,7 +97,7 @@ class ToxicityModel:
         of that half sets the calibration.  Where a part has only one of the two
         labels, every text gets the share of toxic rows as its score.
         """
-        use_small_batches(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(6))
         rows = saved(labelled.select("text", F.col("toxic").cast("int").alias("toxic"), part.alias("part")), "labelled")
         self.share = rows.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.deploy import ship_to_executors
 from blotter.llm.store import saved
 from blotter.sources.tables import read_table
 
@@ -45,6 +46,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     above one the bucket is skipped, a high one prunes by single coordinates,
     a low one by length, and the products of what is left are computed.
     """
+    ship_to_executors(vectors.sparkSession)
     size, rows = vectors.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count("*")).first()
     size = max(size, queries.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0])
 

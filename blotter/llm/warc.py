@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.store import use_small_batches
+from blotter.llm.store import prepare_workers
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import new_work_path
 
@@ -89,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     largest page_id is stored and the others revisit it; repeated rows of that
     page are stored again.  A null html is an empty payload.
     """
-    use_small_batches(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     full = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     large = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size")).where(F.col("size") >= STORED_ONCE_FROM)

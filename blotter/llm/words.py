@@ -12,6 +12,9 @@ LOWER_ALNUM = bytes(
     c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER
 )
 
+#: As LOWER_ALNUM, and digits become spaces too.
+LOWER_LETTERS = bytes(32 if 48 <= b <= 57 else c for b, c in enumerate(LOWER_ALNUM))
+
 
 def utf8(text: str | None) -> bytes:
     """The text's UTF-8 bytes; a null text has none."""
@@ -28,3 +31,13 @@ def byte_blocks(texts: Sequence[str | None], limit: int) -> Iterator[tuple[int,
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def word_runs(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The space-separated words of `data`, about `size` bytes of them at a time."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end].split()
+        start = end
