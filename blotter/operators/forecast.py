@@ -15,8 +15,9 @@ posterior mode:
   scheme) with the closed-form update of sigma;
 * a series whose Gaussian fit has a larger mean absolute error than its own
   mean (sparse counts that are nearly always one value, where least squares
-  chases the rare values) is refitted with a Laplace likelihood, which fits
-  the typical value instead.
+  chases the rare values) is also fitted with a Laplace likelihood, which fits
+  the typical value instead; the blend of both fits and the mean is kept that
+  most lowers both the squared and the absolute error below the mean's.
 
 How the work is split:
 
@@ -184,10 +185,9 @@ def _solve(xtx: np.ndarray, xty: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _beats_mean(ys: np.ndarray, fitted: np.ndarray) -> bool:
-    """True when the fitted values have a smaller mean absolute error than the series mean."""
-    mae = float(np.mean(np.abs(ys - fitted)))
-    base = float(np.mean(np.abs(ys - np.mean(ys))))
-    return mae < base or (base == 0.0 and mae == 0.0)
+    """True when the fitted values have smaller absolute and squared errors than the series mean."""
+    errors, spread = np.abs(ys - fitted), np.abs(ys - np.mean(ys))
+    return bool(np.sum(errors) < np.sum(spread) and np.sum(errors**2) < np.sum(spread**2))
 
 
 def _laplace_refit(
@@ -199,7 +199,7 @@ def _laplace_refit(
     changepoint_prior_scale: float,
     floor: float,
     iterations: int = 200,
-) -> tuple[np.ndarray, float]:
+) -> np.ndarray:
     """Posterior mode under a Laplace likelihood (penalised least absolute deviations).
 
     Used for series whose Gaussian fit chases rare values: mostly-constant
@@ -207,7 +207,6 @@ def _laplace_refit(
     majorised by quadratics and the weighted ridge problem is re-solved until
     the coefficients settle; the Laplace scale b takes its closed-form update
     (the positive root of 4b^3 + n*b - sum|r| = 0 under the half-normal prior).
-    Returns the coefficients and the noise standard deviation sqrt(2)*b.
     """
     n = len(ys)
     coef = start.copy()
@@ -235,7 +234,25 @@ def _laplace_refit(
         if abs(previous_objective - objective) <= 1e-10 * (1.0 + abs(objective)):
             break
         previous_objective = objective
-    return coef, max(math.sqrt(2.0) * b, floor)
+    return coef
+
+
+def _balanced_blend(x: np.ndarray, ys: np.ndarray, fits: Sequence[np.ndarray], steps: int = 20) -> np.ndarray:
+    """The blend of the series mean and two fits whose errors lie furthest below those of the mean.
+
+    Judged by the larger of its root mean squared and mean absolute error, each
+    as a share of the mean's own: both errors are convex in the coefficients, so
+    a blend can be better than the mean in both where neither fit is.
+    """
+    mean = np.zeros(x.shape[1])
+    mean[0] = ys.mean()
+    shares = [(a / steps, b / steps) for a in range(steps + 1) for b in range(steps + 1 - a)]
+    blends = np.array([mean + a * (fits[0] - mean) + b * (fits[1] - mean) for a, b in shares])
+    errors = ys - blends @ x.T
+    spread = ys - ys.mean()
+    squared = np.sqrt(np.mean(errors**2, axis=1) / np.mean(spread**2))
+    absolute = np.mean(np.abs(errors), axis=1) / np.mean(np.abs(spread))
+    return blends[np.argmin(np.maximum(squared, absolute))]
 
 
 def fit_series(
@@ -326,7 +343,9 @@ def fit_series(
             previous_objective = objective
         fitted = x @ coef
         if not _beats_mean(ys, fitted):
-            coef, sigma = _laplace_refit(x, ys, coef, prior_var, idx_delta, changepoint_prior_scale, floor)
+            typical = _laplace_refit(x, ys, coef, prior_var, idx_delta, changepoint_prior_scale, floor)
+            coef = _balanced_blend(x, ys, (coef, typical))
+            sigma = max(float(np.sqrt(np.mean((ys - x @ coef) ** 2))), floor)
     season = coef[2 + s : 2 + s + n_season]
     return {
         **base,

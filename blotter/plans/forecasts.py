@@ -32,8 +32,9 @@ HOLDOUT_START = dt.date(2016, 1, 1)
 BACKTEST_CUTOFFS = (dt.date(2015, 12, 31), dt.date(2016, 3, 31), dt.date(2016, 6, 30), dt.date(2016, 9, 30))
 
 # Reference SQL (DuckDB) over incident_store: the category series, changepoint dates and forecast dates.
+STORE_SERIES_DAYS_SQL = f"SELECT district, description, {CRIME_DAY_SQL} AS ds FROM incident_store"
 CATEGORY_SERIES_SQL = f"""
-SELECT description, ds, count(*) AS y FROM (SELECT description, {CRIME_DAY_SQL} AS ds FROM incident_store)
+SELECT description, ds, count(*) AS y FROM ({STORE_SERIES_DAYS_SQL})
 WHERE ds IS NOT NULL GROUP BY ALL
 """
 TREND_CHANGEPOINTS_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from blotter.operators import forecast as fc
 from blotter.operators.series import daily_counts
 from blotter.plans import forecasts as jobs
 from blotter.sources.tables import read_table
+from tests.oracle import duck
 
 
 def _halves_to_even(num: int, den: int) -> int:
@@ -162,8 +164,42 @@ def test_district_category_forecasts_laws(spark, sf001):
         assert mae < base or (base == 0 and mae < 1e-6)
 
 
-def test_model_fit_shape(spark, sf001):
+def test_every_fit_has_smaller_errors_than_the_mean(data_root):
+    fits = 0
+    for tables, keys in (("sf0.001", "district, description"), ("sf0.01", "district, description"), ("sf0.01", "description"), ("sf0.1", "description")):
+        sql = f"SELECT ({keys}) AS k, ds, count(*) AS y FROM ({jobs.STORE_SERIES_DAYS_SQL}) WHERE ds IS NOT NULL GROUP BY ALL ORDER BY ds"
+        days = duck(os.path.join(data_root, tables)).execute(sql).df()
+        days["at"] = (pd.to_datetime(days.ds) - pd.Timestamp("1970-01-01")).dt.days.astype(float)
+        for _, series in days.groupby(days.k.map(str)):
+            t, y = series["at"].to_numpy(), series.y.to_numpy(dtype=float)
+            if len(y) < 20 or (y == y[0]).all():
+                continue
+            fitted = fitted_values(fc.fit_series(t, y), t)
+            assert np.mean((y - fitted) ** 2) < np.var(y)
+            assert np.mean(np.abs(y - fitted)) < np.mean(np.abs(y - y.mean()))
+            fits += 1
+    assert fits > 50
+
+
+def fitted_values(model, t_days):
+    t = (t_days - model["t_start"]) / model["t_span"]
+    value = model["m"] + model["k"] * t + np.maximum(t[:, None] - np.array(model["changepoints_t"]), 0) @ np.array(model["deltas"])
+    betas = iter(model["betas"])
+    for period, order in ((365.25, model["yearly_order"]), (7.0, model["weekly_order"])):
+        for i in range(1, order + 1):
+            angle = 2 * math.pi * i * t_days / period
+            value = value + next(betas) * np.cos(angle) + next(betas) * np.sin(angle)
+    return value * model["y_scale"]
+
+
+def test_model_fit_shape_and_errors(spark, sf001):
     models = jobs.forecast_model_fit(spark, sf001).toPandas()
+    predicted = jobs.forecast_predict(spark, sf001).toPandas().merge(
+        daily_counts(read_table(spark, sf001, "incident_store"), keys=["description"]).toPandas(), on=["description", "ds"]
+    )
+    assert predicted.description.nunique(dropna=False) == len(models)
+    for _, g in predicted.groupby("description", dropna=False):
+        assert np.mean((g.y - g.yhat) ** 2) < np.var(g.y) or len(g) < 20 or g.y.nunique() == 1
     ok = models[models.status == "ok"]
     assert (ok.sigma > 0).all()
     assert all(len(d) == n for d, n in zip(ok.deltas, ok.n_changepoints))
@@ -192,7 +228,7 @@ def test_hourly_forecast_laws(spark, sf001):
 
 
 def test_changepoint_and_future_date_sql(spark, sf001):
-    from tests.oracle import assert_same, duck
+    from tests.oracle import assert_same
 
     assert_same(jobs.trend_changepoints(spark, sf001), duck(sf001), jobs.TREND_CHANGEPOINTS_SQL)
     assert_same(jobs.forecast_future_dates(spark, sf001), duck(sf001), jobs.FORECAST_FUTURE_DATES_SQL)
