@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Callable
 
 import tiktoken
@@ -19,6 +20,12 @@ SPACE_THEN_BLANK = re.compile(r" \s")
 PART_START = re.compile(r" (?=\S)")
 #: Characters whose classes all Unicode versions agree on; parts with others are left to the tokenizers library.
 SETTLED = re.compile(r"[\x20-\x7e\n\xa1-ɏ]*")
+#: Longer texts are left to the library too: ranked merging overflows its stack on a long run of white space.
+LONGEST_RANKED = 10_000
+#: Longer parts hardly recur, and are encoded each time.
+LONGEST_KEPT = 64
+#: Bytes that a worker's cache may take.
+CACHE_BYTES = 128 << 20
 #: The pre-token pattern of byte-level tokenizers.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -54,25 +61,30 @@ class Encoder:
                 self.ranked = tiktoken.Encoding("ranked", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> list[int]:
-        if self.ranked and SETTLED.fullmatch(text) and not any(t in text for t in self.added):
+        if self.ranked and len(text) <= LONGEST_RANKED and SETTLED.fullmatch(text) and not any(t in text for t in self.added):
             return self.ranked.encode_ordinary(text)
         return self.library.encode(text, add_special_tokens=False).ids
 
 
 class PartCache(dict):
-    """Maps a part that follows a space to `measure(ids)`; parts not held are encoded and kept, up to `limit`."""
+    """Maps a part that follows a space to `measure(ids)`; short parts are kept until they take `limit` bytes, then dropped."""
 
-    def __init__(self, encoder: Encoder, measure: Callable, frequent: dict | None = None, limit: int = 300_000):
+    def __init__(self, encoder: Encoder, measure: Callable, frequent: dict | None = None, limit: int = CACHE_BYTES):
         super().__init__()
         self.encoder, self.measure, self.frequent, self.limit = encoder, measure, frequent or {}, limit
+        self.size = 0
 
     def __missing__(self, part: str):
         value = self.frequent.get(part)
         if value is None:
             value = self.measure(self.encoder.ids(" " + part))
-        if len(self) >= self.limit:
-            self.clear()
-        self[part] = value
+        if len(part) <= LONGEST_KEPT:
+            # The dictionary itself takes up to about 100 bytes for each entry.
+            self.size += sys.getsizeof(part) + sys.getsizeof(value) + 100
+            if self.size > self.limit:
+                self.clear()
+                self.size = 0
+            self[part] = value
         return value
 
     def values_of(self, text: str) -> list:

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.deploy import ship_to_executors
 from blotter.llm.store import saved
 from blotter.llm.words import LOWER_ALNUM, byte_blocks, utf8
 from blotter.sources.tables import read_table
@@ -139,6 +140,7 @@ def with_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     benchmark is then broadcast in parts of about BENCHMARK_PART, one search of
     the documents for each, so it may grow.
     """
+    ship_to_executors(docs.sparkSession)
     merged = benchmark.groupBy("text").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     benchmark = saved(merged, "benchmark-texts")
     # A text of n bytes has at most n / 2 words, of 4 bytes each as numbers.
@@ -188,8 +190,9 @@ CONTAMINATED = "overlap.n_hit > 0 AND 20 * overlap.n_hit >= overlap.n_words"
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`docs` without those of which at least a twentieth is benchmark text."""
-    return with_benchmark_overlap(docs, benchmark).where(f"NOT ({CONTAMINATED})").select(*docs.columns)
+    """`docs` (with text, and any other columns) without those of which at least a twentieth is benchmark text."""
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return with_benchmark_overlap(whole, benchmark).where(f"NOT ({CONTAMINATED})").select("document.*")
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:

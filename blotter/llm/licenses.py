@@ -12,16 +12,20 @@ from blotter.sources.tables import read_table
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Sentences of widely used licence notices, with the label they add.
+#: Sentences of widely used licence notices, with the label they add.  Words after a * set a licence apart and must be there.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit-notice",
-    "Licensed under the Apache License, Version 2.0": "apache-2.0",
+    "Licensed under the Apache License, Version *2.0": "apache-2.0",
     "you may not use this file except in compliance with the License": "apache-notice",
-    "licensed under the GNU General Public License, version 3": "gpl-3.0",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl-notice",
+    "the GNU *General Public License, version *2": "gpl-2.0",
+    "the GNU *General Public License, version *3": "gpl-3.0",
+    "you can redistribute it and/or modify it under the terms of the GNU *General Public License": "gpl-notice",
+    "under the terms of the GNU *Lesser General Public License": "lgpl-notice",
+    "under the terms of the GNU *Affero General Public License": "agpl-notice",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd-notice",
-    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl-notice",
-    "This work is licensed under a Creative Commons Attribution": "cc-notice",
+    "may be used to *endorse or promote products derived from this software without specific prior written permission": "bsd-3-notice",
+    "This Source Code Form is subject to the terms of the *Mozilla Public License": "mpl-notice",
+    "This work is licensed under a *Creative Commons Attribution": "cc-notice",
 }
 #: Diagonals at most this far apart belong to one placement with words put in or left out.
 NEIGHBOURS = 3
@@ -29,14 +33,16 @@ NEIGHBOURS = 3
 NOTICE_SHARE = 0.75
 
 
-def template_pairs(spark: SparkSession) -> DataFrame:
-    """Every pair of neighbouring words of the phrases and notices, with its place; a fixed table of some hundred rows."""
-    rows = [("", 0, "", True, 1, "")]
-    for is_phrase, templates in ((True, PHRASES), (False, NOTICES)):
+def template_pairs(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+    """Every pair of neighbouring words of the phrases and notices, with its place, and the places of pairs a notice needs."""
+    rows = [("", 0, "", True, 1, [], "")]
+    for is_phrase, templates in ((True, PHRASES), (False, notices)):
         for text, label in templates.items():
-            words = re.findall(WORD, text.lower())
-            rows += [(text, i, " ".join(pair), is_phrase, len(words) - 1, label) for i, pair in enumerate(zip(words, words[1:]))]
-    schema = "template string, template_place int, template_pair string, is_phrase boolean, pairs int, label string"
+            marked = re.findall(r"\*?" + WORD, text.lower())
+            words = [w.lstrip("*") for w in marked]
+            needed = [i - 1 for i, w in enumerate(marked) if i and w[0] == "*"]
+            rows += [(text, i, " ".join(pair), is_phrase, len(words) - 1, needed, label) for i, pair in enumerate(zip(words, words[1:]))]
+    schema = "template string, template_place int, template_pair string, is_phrase boolean, pairs int, needed array<int>, label string"
     return spark.createDataFrame(rows, schema).withColumn("hash", F.xxhash64("template_pair"))
 
 
@@ -66,7 +72,7 @@ def pairs_in_order(hits: Column, pairs: Column) -> Column:
     return F.when(enough, F.aggregate(ordered, start, add)["most"]).otherwise(0)
 
 
-def find_licenses(docs: DataFrame, carry: list[str], text: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, carry: list[str], text: str = "text", notices: dict[str, str] = NOTICES) -> DataFrame:
     """The `carry` columns of every row of `docs`, with n_words and what names or quotes a licence.
 
     Words are runs of letters, digits and non-ASCII characters in lower case.
@@ -75,7 +81,8 @@ def find_licenses(docs: DataFrame, carry: list[str], text: str = "text") -> Data
     vote for it standing there.  A phrase needs all its pairs.  For notices,
     neighbouring diagonals are merged, and the placement is kept if
     NOTICE_SHARE of the pairs stand there in order, each counted once, within
-    about the notice's length.  Columns: n_phrases (places of phrases),
+    about the notice's length, among them all that end in a word marked with *.
+    `notices` has the sentences to find, some hundred at most, with their labels.  Columns: n_phrases (places of phrases),
     first_word and last_word (their smallest and largest start, else null),
     phrase_labels, labels (with the notices'), and score: the best share of a
     template found, 0 for none.  Null and empty texts have no words.
@@ -95,9 +102,9 @@ def find_licenses(docs: DataFrame, carry: list[str], text: str = "text") -> Data
     row = ["row_id", "n_words", *carried]
     # After this one exchange, each document's few matches are together for all steps.
     matches = (
-        rolling.join(F.broadcast(template_pairs(docs.sparkSession)), F.xxhash64("pair") == F.col("hash"))
+        rolling.join(F.broadcast(template_pairs(docs.sparkSession, notices)), F.xxhash64("pair") == F.col("hash"))
         .where("pair = template_pair")
-        .select(*row, "template", "is_phrase", "pairs", "label", "place", "template_place", (F.col("place") - F.col("template_place")).alias("diagonal"))
+        .select(*row, "template", "is_phrase", "pairs", "needed", "label", "place", "template_place", (F.col("place") - F.col("template_place")).alias("diagonal"))
         .repartition("row_id")
     )
     along = Window.partitionBy("row_id", "template").orderBy("diagonal")
@@ -105,13 +112,14 @@ def find_licenses(docs: DataFrame, carry: list[str], text: str = "text") -> Data
     placements = (
         matches.withColumn("apart", apart.cast("int"))
         .withColumn("placement", F.sum("apart").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*row, "template", "is_phrase", "pairs", "label", "placement")
+        .groupBy(*row, "template", "is_phrase", "pairs", "needed", "label", "placement")
         .agg(
             F.min("diagonal").alias("start"),
             F.count("*").alias("votes"),
             F.collect_list(F.when(~F.col("is_phrase"), F.struct("place", "template_place"))).alias("hits"),
         )
         .withColumn("held", F.when(F.col("is_phrase"), F.col("votes")).otherwise(pairs_in_order(F.col("hits"), F.col("pairs"))))
+        .where(F.size(F.array_except("needed", F.col("hits")["template_place"])) == 0)
         .withColumn("share", F.col("held") / F.col("pairs"))
     )
     named = F.col("label") != ""

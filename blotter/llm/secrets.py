@@ -112,8 +112,12 @@ def find_secrets(docs: DataFrame, repository: Column, carry: list[str], text: st
 
 
 def redacted(docs: DataFrame, repository: Column, mark: str = "[secret]") -> DataFrame:
-    """`docs` with `mark` in place of every secret that isn't a copied example; n_chars follows where it changed."""
-    found = find_secrets(docs, repository, docs.columns)
+    """`docs` with `mark` in place of every secret that isn't a copied example; n_chars follows where it changed.
+
+    All other columns stay as they are, whatever their names.
+    """
+    whole = docs.select("text", repository.alias("repository"), F.struct(*docs.columns).alias("document"))
+    found = find_secrets(whole, F.col("repository"), ["text", "document"])
     live = F.filter("secrets", lambda s: ~s["copied"])
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
@@ -126,7 +130,8 @@ def redacted(docs: DataFrame, repository: Column, mark: str = "[secret]") -> Dat
     rest = F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
     cleaned = found.withColumn("redacted", F.when(F.size(live) > 0, rest))
     new = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
-    return cleaned.select(*(F.coalesce(new[c], c).alias(c) if c in new else F.col(c) for c in docs.columns))
+    old = {c: F.col("document")[c] for c in docs.columns}
+    return cleaned.select(*(F.coalesce(new[c], old[c]).alias(c) if c in new else old[c].alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

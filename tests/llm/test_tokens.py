@@ -42,6 +42,21 @@ def test_counts_match_the_library(spark, sf001, library, documents, write_tables
         assert all(r.n_bytes == len(texts[r.doc_id].encode()) and r.over_limit == (r.n_tokens > 512) for r in rows)
 
 
+def test_long_runs_of_one_kind(tokenizer_file, library):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        cache = PartCache(Encoder(file.read()), len)
+    for text in ("\n" * 2_000_000, "a" + "\n" * 1_001_000 + "b c", "é" * 100_000 + " x", "-" * 100_000):
+        assert sum(cache.values_of(text)) == len(library.encode(text, add_special_tokens=False).ids)
+
+
+def test_cache_keeps_to_its_bytes(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        cache = PartCache(Encoder(file.read()), len, limit=100_000)
+    for i in range(3000):
+        cache.values_of(f"x w{i} {'中文' * 50}{i}")
+        assert sum(len(k.encode()) for k in cache) < 100_000 and all(len(k) <= 64 for k in cache)
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(st.one_of(st.sampled_from(" \n\t'\x85\xa0.a1é²ªstre"), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_parts_encode_as_the_whole_text(text):
@@ -55,7 +70,7 @@ _CACHE = []
 
 def _shared_cache(definition):
     if not _CACHE:
-        _CACHE.append(PartCache(Encoder(definition), tuple, limit=50))
+        _CACHE.append(PartCache(Encoder(definition), tuple, limit=5000))
     return _CACHE[0]
 
 
