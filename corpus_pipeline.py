@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before kept; all but the last return documents
-in the columns of the `documents` table.
+in the columns they came with, of any name, with null and repeated values as
+they were.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from blotter.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose toxicity is below one half."""
+    """Documents whose toxicity is below one half; texts that are null or empty are scored as texts without words."""
     model = ToxicityModel(labelled_documents(docs, read_table(spark, tables, "labels")))
-    return model.score(docs).where("toxicity < 0.5").select(*docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return model.score(whole).where("toxicity < 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
