@@ -11,7 +11,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import blocks
+from blotter.operators import blocks, geo
 from blotter.plans import patterns
 from blotter.sources.tables import read_table
 
@@ -85,6 +85,6 @@ def test_medians_of_many_equal_and_close_values(spark):
 
 def test_hidden_points_are_found_again(spark, sf001):
     rows = {r["match"]: r for r in patterns.block_location_accuracy(spark, sf001).collect()}
-    placed = read_table(spark, sf001, "incident_store").where(patterns.known_point(F.col("lat"), F.col("lon"))).count()
+    placed = read_table(spark, sf001, "incident_store").where(geo.known_point(F.col("lat"), F.col("lon"))).count()
     assert abs(sum(r.n for r in rows.values()) - placed / 10) < 0.03 * placed
     assert set(rows) <= {"same", "similar", "none"}
