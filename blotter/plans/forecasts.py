@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators import coherence
 from blotter.operators import forecast as fc
 from blotter.operators.select import incident_slice
 from blotter.operators.series import daily_counts, hourly_counts
@@ -250,3 +251,34 @@ def hourly_forecast(spark: SparkSession, base_dir: str, horizon_hours: int = HOR
     models = fitted(spark, series, [], "hourly-model", time_col="ds_hour", hourly=True)
     out = fc.forecast(series, [], horizon_hours, time_col="ds_hour", hourly=True, models=models)
     return out.select("ds_hour", "trend", "daily", "weekly", "yearly", "yhat", "yhat_lower", "yhat_upper")
+
+
+def coherent_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The city, its districts, the categories and each district's categories forecast for 365 days so that all parts add up.
+
+    `yhat_base` is each series' own forecast, `yhat` the nearest values that add
+    up.  The errors of both on the last 365 known days, by models fitted on the days
+    before, are written and registered as the temp view `coherent_forecast_errors`.
+    """
+    series = written(spark, coherence.series_of_all_levels(_store(spark, base_dir)), "levels-series")
+    coherence_errors(spark, series).createOrReplaceTempView("coherent_forecast_errors")
+    last = series.agg(F.max("ds")).first()[0]
+    return _coherent(spark, series, last)
+
+
+def _coherent(spark: SparkSession, series: DataFrame, last: dt.date | None) -> DataFrame:
+    """Coherent forecasts for the 365 days after `last`, from the days up to it."""
+    keys = coherence.KEYS
+    models = fitted(spark, series.where(F.col("ds") <= F.lit(last)), keys, "levels-models")
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS)))
+    days = models.select(*keys, ahead.alias("_step")).select(*keys, F.date_add(F.lit(last).cast("date"), F.col("_step")).alias("ds"))
+    return coherence.coherent(fc.predict(models, days, keys).withColumnRenamed("yhat", "yhat_base"))
+
+
+def coherence_errors(spark: SparkSession, series: DataFrame) -> DataFrame:
+    """Per level, root mean squared errors of the own and the coherent forecasts on the last 365 known days."""
+    last = series.agg(F.date_sub(F.max("ds"), HORIZON_DAYS)).first()[0]
+    tested = _coherent(spark, series, last).unionByName(series.where(F.col("ds") > F.lit(last)), allowMissingColumns=True)
+    paired = tested.groupBy(*coherence.KEYS, "ds").agg(*(F.max(c).alias(c) for c in ("yhat_base", "yhat", "y"))).where("yhat IS NOT NULL AND y IS NOT NULL")
+    errors = (F.sqrt(F.avg(F.pow(F.col("y") - F.col(c), 2))).alias(n) for c, n in (("yhat_base", "rmse_base"), ("yhat", "rmse")))
+    return written(spark, paired.groupBy("level").agg(*errors), "levels-errors")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions.parsing import day_from_key, iso_day_key
 from blotter.operators import series
 from blotter.operators.select import filter_category, filter_years, incident_slice as slice_incidents, sample_fraction
 from blotter.plans.feed import CRIME_DAY_SQL
@@ -14,6 +16,7 @@ _STORE_DAY_SQL = CRIME_DAY_SQL
 DAILY_INCIDENT_COUNTS_SQL = f"""
 SELECT ds, count(*) AS y FROM (SELECT {_STORE_DAY_SQL} AS ds FROM incident_store) WHERE ds IS NOT NULL GROUP BY ds
 """
+DAILY_COUNTS_BY_DAY_KEY_SQL = f"SELECT strftime(ds, '%Y-%m-%d 00:00:00') AS day_key, ds, y FROM ({DAILY_INCIDENT_COUNTS_SQL})"
 DAILY_COUNTS_BY_DISTRICT_CATEGORY_SQL = f"""
 SELECT district, description, ds, count(*) AS y
 FROM (SELECT district, description, {_STORE_DAY_SQL} AS ds FROM incident_store) WHERE ds IS NOT NULL GROUP BY ALL
@@ -106,6 +109,12 @@ def daily_incident_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.daily_counts(_store(spark, base_dir))
 
 
+def daily_counts_by_day_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents per day under the text key that a day has outside Spark, with the day read back from that key."""
+    keyed = daily_incident_counts(spark, base_dir).select(iso_day_key("ds").alias("day_key"), "y")
+    return keyed.select("day_key", day_from_key("day_key").alias("ds"), "y")
+
+
 def daily_counts_by_district_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incidents per day for every district and offence category."""
     return series.daily_counts(_store(spark, base_dir), keys=["district", "description"])
