@@ -7,11 +7,12 @@ a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.parsing import incident_year as year_field
 from blotter.functions.parsing import parse_crime_day, parse_latitude, parse_longitude
 from blotter.functions.sql import register_parsers
-from blotter.operators import quality
+from blotter.operators import nowcast, quality
 from blotter.operators.clean import clean_incident_columns as clean_columns
 from blotter.operators.clean import with_content_ids, with_row_ids
 from blotter.schemas import FEED_COLUMNS
@@ -46,6 +47,24 @@ PARSE_INCIDENT_DATE_SQL = f"SELECT crimedate, {CRIME_DAY_SQL} AS crime_day FROM
 SQL_PARSERS_SQL = (
     f"SELECT latlon, crimedate, {LATITUDE_SQL} AS lat, {LONGITUDE_SQL} AS lon, {INCIDENT_YEAR_SQL} AS crimeyear FROM incident_feed"
 )
+# Each month's end against all reports known by then, straight from the definition of growth.
+LATE_REPORT_NOWCAST_SQL = f"""
+WITH r AS (SELECT {CRIME_DAY_SQL} AS ds, received_at::DATE AS got FROM incident_feed),
+b AS (SELECT min(got) AS lo, max(got) AS hi FROM r),
+m AS (SELECT DISTINCT last_day(unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE) AS as_of FROM b),
+a AS (SELECT as_of FROM m, b WHERE as_of BETWEEN lo AND hi),
+c AS (SELECT ds, got - ds AS d, count(*) AS n FROM r WHERE got - ds BETWEEN 0 AND 90 GROUP BY ALL),
+k AS (SELECT unnest(generate_series(1, 90)) AS k),
+g AS (
+  SELECT as_of, k, coalesce(sum(n) FILTER (WHERE d <= k) / nullif(sum(n) FILTER (WHERE d <= k - 1), 0), 1) AS growth
+  FROM a CROSS JOIN k LEFT JOIN c ON ds <= as_of - k::INTEGER GROUP BY ALL),
+days AS (SELECT as_of, (as_of - age::INTEGER)::DATE AS ds, age FROM a, (SELECT unnest(generate_series(0, 89)) AS age)),
+n AS (
+  SELECT days.as_of, days.ds, age, coalesce(sum(n) FILTER (WHERE d <= age), 0)::BIGINT AS n_reported, coalesce(sum(n), 0)::BIGINT AS n_all
+  FROM days LEFT JOIN c USING (ds) GROUP BY ALL)
+SELECT n.as_of, n.ds, n_reported, n_reported * product(growth) AS n_expected, CASE WHEN n.ds + 90 <= any_value(hi) THEN n_all END AS n_final
+FROM n JOIN g ON g.as_of = n.as_of AND k > age, b GROUP BY n.as_of, n.ds, n_reported, n_all
+"""
 COORDINATE_STATUS_SQL = f"""
 WITH p AS (
   SELECT latlon,
@@ -200,3 +219,9 @@ def feed_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per raw feed file: header layout and counts of good, empty and malformed lines."""
     return header_check(read_table(spark, base_dir, "feed_lines"))
 
+
+
+def late_report_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As of each month's end, how many incidents each of the last 90 days will have once late reports are in, and how many came."""
+    received = F.to_date("received_at").alias("received_day")
+    return nowcast.late_report_nowcast(read_table(spark, base_dir, "incident_feed").select(parse_crime_day("crimedate").alias("crime_day"), received))

@@ -16,6 +16,7 @@ CASES = [
     (feed.date_quality_report, feed.DATE_STATUS_SQL),
     (feed.arrival_delay_profile, feed.ARRIVAL_DELAY_SQL),
     (feed.repeated_feed_rows, feed.REPEATED_FEED_ROWS_SQL),
+    (feed.late_report_nowcast, feed.LATE_REPORT_NOWCAST_SQL),
     (incidents.daily_incident_counts, incidents.DAILY_INCIDENT_COUNTS_SQL),
     (incidents.daily_counts_by_district_category, incidents.DAILY_COUNTS_BY_DISTRICT_CATEGORY_SQL),
     (incidents.daily_counts_with_zero_days, incidents.DAILY_COUNTS_WITH_ZERO_DAYS_SQL),

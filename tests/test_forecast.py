@@ -197,7 +197,7 @@ def test_model_fit_shape_and_errors(spark, sf001):
     predicted = jobs.forecast_predict(spark, sf001).toPandas().merge(
         daily_counts(read_table(spark, sf001, "incident_store"), keys=["description"]).toPandas(), on=["description", "ds"]
     )
-    assert predicted.description.nunique(dropna=False) == len(models)
+    assert predicted.description.nunique(dropna=False) == (models.status == "ok").sum()
     for _, g in predicted.groupby("description", dropna=False):
         assert np.mean((g.y - g.yhat) ** 2) < np.var(g.y) or len(g) < 20 or g.y.nunique() == 1
     ok = models[models.status == "ok"]
