@@ -11,10 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import effects, neighbours
+from blotter.operators import effects
 from blotter.operators.geo import EARTH_RADIUS_M
 from blotter.plans import patterns
-from blotter.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 

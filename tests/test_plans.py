@@ -63,7 +63,7 @@ def test_fit_does_not_depend_on_partitioning(spark, sf0001):
     assert a == b
 
 
-def test_keyed_insert_does_not_shuffle_the_table(spark, sf0001):
+def test_keyed_insert_reads_only_the_keys_of_the_table(spark, sf0001):
     from blotter.operators import keyed
     from blotter.plans import storage
 
