@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import effects
+from blotter.operators import effects, neighbours
 from blotter.operators.geo import EARTH_RADIUS_M
 from blotter.plans import patterns
 from tests.oracle import assert_same, duck
@@ -45,6 +45,19 @@ def test_misplaced_districts_equal_a_plain_search(spark, data_root, tmp_path):
     assert patterns.misplaced_districts(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_nearest_incidents_across_tiles(spark):
+    # Made-up places on a lattice, so that many are equally far, and a dense corner; tiles hold about ten incidents.
+    at = [(i % 20, i // 20) for i in range(400)] + [(i % 10 / 50, i // 10 / 50) for i in range(100)]
+    rows = [(f"{i * 7 % 500:03}", 39.3 + y / 1000, -76.6 + x / 1000, "ab"[i % 2]) for i, (x, y) in enumerate(at)]
+    points = spark.createDataFrame(rows, "id string, lat double, lon double, name string")
+    found = {(r.lat, r.lon): Counter(n.label for n in r.near) for r in neighbours.nearest_incidents(points, "name", 6, in_tile=10).collect()}
+    x, y = (np.array(v) for v in zip(*points.select(*neighbours.plane_metres(F.col("lat"), F.col("lon"))).collect()))
+    ids = np.array([r[0] for r in rows])
+    for i, row in enumerate(rows):
+        near = np.lexsort((ids, (x - x[i]) ** 2 + (y - y[i]) ** 2))[:7]
+        assert found[row[1:3]] == Counter(rows[j][3] for j in near)
+
+
 def test_density_equals_direct_summation(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     found = patterns.incident_density_surface(spark, tables)
