@@ -27,58 +27,54 @@ def with_content_ids(
     `order_col` order.  Reloading the same records, in any order or
     partitioning, gives the same ids, and equal records get different ids.
 
-    Exact copies (equal also in `order_col`) are first collapsed into one row
-    with a count, so a record delivered many times never lands in one task as
-    many rows; the copies are expanded again after numbering.  Numbering runs
-    per content and day and starts from the content's count on earlier days,
-    so a content that keeps arriving is spread over as many tasks as days.
+    Whole records are shuffled once, by content and time, and numbered among
+    their exact copies.  How many equal records came earlier is found from digests,
+    and only for contents that repeat.  That counting runs per content and day
+    and starts from the content's count on earlier days, so a content that keeps
+    arriving is spread over as many tasks as days.
 
     `prior_occurrences` (columns `digest`, `n`) lets a later batch carry on
     the numbering where earlier batches of the same feed stopped.
 
     Returns the 12 feed columns, `order_col` and `id`, one row per input row.
     """
-    copies = (
-        feed.groupBy(*FEED_COLUMNS, order_col)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_digest", content_digest(FEED_COLUMNS))
-        .withColumn("_day", F.coalesce(F.to_date(order_col), F.lit(UNDATED).cast("date")))
-    )
-    per_day = copies.groupBy("_digest", "_day").agg(F.sum("_copies").alias("_n"))
+    at = ["_digest", "_time"]
+    records = feed.select(*FEED_COLUMNS, order_col, content_digest(FEED_COLUMNS).alias("_digest"), F.coalesce(order_col, F.lit(UNDATED).cast(feed.schema[order_col].dataType)).alias("_time"))
+    seen = records.select("_digest", F.lit(1).cast("long").alias("_n"))
+    if prior_occurrences is not None:
+        prior = prior_occurrences.select(F.col("digest").alias("_digest"), F.col("n").alias("_n"))
+        # A content that came before repeats, even if it is here once.
+        seen = seen.unionByName(prior.withColumn("_n", F.col("_n") + 1))
+    repeated = seen.groupBy("_digest").agg(F.sum("_n").alias("_n")).where("_n > 1").select("_digest")
+    times = records.select(*at).join(repeated, "_digest", "left_semi").groupBy(*at).agg(F.count(F.lit(1)).alias("_copies"))
+    times = times.withColumn("_day", F.to_date("_time"))
+    per_day = times.groupBy("_digest", "_day").agg(F.sum("_copies").alias("_n"))
     if prior_occurrences is not None:
-        prior = prior_occurrences.select(F.col("digest").alias("_digest"), F.lit(BEFORE_ALL).cast("date").alias("_day"), F.col("n").alias("_n"))
-        per_day = per_day.unionByName(prior)
+        per_day = per_day.unionByName(prior.select("_digest", F.lit(BEFORE_ALL).cast("date").alias("_day"), "_n"))
     earlier_days = Window.partitionBy("_digest").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_day.select("_digest", "_day", F.sum("_n").over(earlier_days).alias("_carried")).where("_carried > 0")
-    earlier = Window.partitionBy("_digest", "_day").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        within_day = F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
-        out = rows.withColumn("_within_day", within_day).join(carried, ["_digest", "_day"], "left")
-        before = F.col("_within_day") + F.coalesce("_carried", F.lit(0))
-        return out.select(*FEED_COLUMNS, order_col, before.alias("_before"), "_copies")
-
-    hot = F.col("_copies") > EXPANSION_BLOCK
-    # Ordinary rows: copies are expanded where they were numbered.
-    ordinary = numbered(copies).where(~hot).select(
-        *FEED_COLUMNS, order_col, (F.col("_before") + 1).alias("_first"), (F.col("_before") + F.col("_copies")).alias("_last")
-    )
-    # Very large copy groups (normally none): only the contents and days that
-    # have one are numbered again, and their copies are cut into blocks of at
+    carried = per_day.select("_digest", "_day", F.sum("_n").over(earlier_days).alias("_carried"))
+    earlier = Window.partitionBy("_digest", "_day").orderBy("_time").rowsBetween(Window.unboundedPreceding, -1)
+    within_day = times.withColumn("_within_day", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+    before = F.col("_within_day") + F.coalesce("_carried", F.lit(0))
+    starts = within_day.join(carried, ["_digest", "_day"], "left").select(*at, before.alias("_before"), "_copies")
+
+    # Very large copy groups (normally none) are collapsed, and cut into blocks of at
     # most EXPANSION_BLOCK occurrences that are spread over tasks before expanding.
-    hot_days = copies.where(hot).select("_digest", "_day").distinct()
-    hot_rows = numbered(copies.join(hot_days, ["_digest", "_day"], "left_semi")).where(hot)
+    # So few records can have that many copies that they fit in every task.
+    hot = F.broadcast(starts.where(F.col("_copies") > EXPANSION_BLOCK))
     last_block = ((F.col("_copies") - 1) / EXPANSION_BLOCK).cast("long")
-    blocks = hot_rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("_block"))
-    blocks = blocks.repartition(F.col("_block"), *FEED_COLUMNS).select(
-        *FEED_COLUMNS,
-        order_col,
-        (F.col("_before") + F.col("_block") * EXPANSION_BLOCK + 1).alias("_first"),
-        F.least(F.col("_before") + F.col("_copies"), F.col("_before") + (F.col("_block") + 1) * EXPANSION_BLOCK).alias("_last"),
+    blocks = (
+        records.join(hot.select(*at), at, "left_semi").distinct().join(hot, at)
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("_block"))
+        .repartition(F.col("_block"), *at)
     )
-    ranges = ordinary.unionByName(blocks)
-    occurrence = F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("_occurrence")
-    return ranges.select(*FEED_COLUMNS, order_col, occurrence).select(
+    first, last = F.col("_block") * EXPANSION_BLOCK + 1, F.least(F.col("_copies"), (F.col("_block") + 1) * EXPANSION_BLOCK)
+    expanded = blocks.withColumn("_copy", F.explode(F.sequence(first, last)))
+    copy = F.row_number().over(Window.partitionBy(*at).orderBy(order_col)).cast("long")
+    ordinary = records.join(hot.select(*at), at, "left_anti").withColumn("_copy", copy)
+    ordinary = ordinary.join(starts.where("_before > 0").select(*at, "_before"), at, "left")
+    columns = [*FEED_COLUMNS, order_col, (F.col("_copy") + F.coalesce("_before", F.lit(0))).alias("_occurrence")]
+    return ordinary.select(*columns).unionByName(expanded.select(*columns)).select(
         *FEED_COLUMNS, order_col, content_id(FEED_COLUMNS, F.col("_occurrence")).alias("id")
     )
 

@@ -144,6 +144,17 @@ def test_ids_of_a_content_that_arrives_on_many_days(spark):
         assert got == {t: _expected_id(row, seen + k) for k, t in enumerate(times, start=1)}
 
 
+def test_numbering_shuffles_whole_records_once(spark):
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz"
+    feed = spark.createDataFrame([(*map(str, range(i, i + 12)), dt.datetime(2015, 1, 1)) for i in range(20)], schema)
+    ids = with_content_ids(feed)
+    ids.collect()
+    plan = spark._jvm.PythonSQLUtils.explainString(ids._jdf.queryExecution(), "formatted")
+    shuffles = set(re.findall(r"Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0]))
+    whole = [n for n in shuffles if re.search(rf"\({n}\) Exchange\nInput \[\d+\]: .*neighborhood#", plan)]
+    assert len(whole) == 1
+
+
 def test_ids_for_a_hot_copy_group_are_split_into_blocks(spark, monkeypatch):
     """A record delivered many times: every copy gets its own occurrence number and id."""
     from blotter.operators import clean
