@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import content_digest, content_id, incident_year, parse_latitude, parse_longitude
+from blotter.operators.marks import repeated_marks
 from blotter.schemas import CLEAN_COLUMNS, FEED_COLUMNS
 
 
@@ -27,17 +28,38 @@ def with_content_ids(
     `order_col` order.  Reloading the same records, in any order or
     partitioning, gives the same ids, and equal records get different ids.
 
-    Whole records are shuffled once, by content and time, and numbered among
-    their exact copies.  How many equal records came earlier is found from digests,
-    and only for contents that repeat.  That counting runs per content and day
-    and starts from the content's count on earlier days, so a content that keeps
-    arriving is spread over as many tasks as days.
+    Contents are counted first, by an 8-byte mark.  A record whose mark is there
+    once is the first of its content and stays where it is; only the others
+    are shuffled and numbered.  If very many contents repeat, all records are.
 
     `prior_occurrences` (columns `digest`, `n`) lets a later batch carry on
     the numbering where earlier batches of the same feed stopped.
 
     Returns the 12 feed columns, `order_col` and `id`, one row per input row.
     """
+    mark = F.xxhash64(content_digest(FEED_COLUMNS))
+    marks = feed.select(mark.alias("_mark"))
+    if prior_occurrences is not None:
+        # A content that came before repeats, even if it is here once.
+        marks = marks.unionByName(prior_occurrences.select(F.xxhash64("digest").alias("_mark")))
+    repeated = repeated_marks(marks)
+    if repeated is None:
+        return _numbered(feed, order_col, prior_occurrences)
+    marked = feed.select(*FEED_COLUMNS, order_col, mark.alias("_mark"))
+    once = marked.join(repeated, "_mark", "left_anti")
+    once = once.select(*FEED_COLUMNS, order_col, content_id(FEED_COLUMNS, F.lit(1).cast("long")).alias("id"))
+    return once.unionByName(_numbered(marked.join(repeated, "_mark", "left_semi").drop("_mark"), order_col, prior_occurrences))
+
+
+def _numbered(feed: DataFrame, order_col: str, prior_occurrences: DataFrame | None) -> DataFrame:
+    """`with_content_ids` for records that mostly repeat.
+
+    Whole records are shuffled once, by content and time, and numbered among
+    their exact copies.  How many equal records came earlier is found from digests,
+    and only for contents that repeat.  That counting runs per content and day
+    and starts from the content's count on earlier days, so a content that keeps
+    arriving is spread over as many tasks as days.
+    """
     at = ["_digest", "_time"]
     records = feed.select(*FEED_COLUMNS, order_col, content_digest(FEED_COLUMNS).alias("_digest"), F.coalesce(order_col, F.lit(UNDATED).cast(feed.schema[order_col].dataType)).alias("_time"))
     seen = records.select("_digest", F.lit(1).cast("long").alias("_n"))

@@ -145,14 +145,16 @@ def test_ids_of_a_content_that_arrives_on_many_days(spark):
 
 
 def test_numbering_shuffles_whole_records_once(spark):
+    """Those that repeat; the others stay where they are."""
     schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz"
-    feed = spark.createDataFrame([(*map(str, range(i, i + 12)), dt.datetime(2015, 1, 1)) for i in range(20)], schema)
-    ids = with_content_ids(feed)
-    ids.collect()
-    plan = spark._jvm.PythonSQLUtils.explainString(ids._jdf.queryExecution(), "formatted")
-    shuffles = set(re.findall(r"Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0]))
-    whole = [n for n in shuffles if re.search(rf"\({n}\) Exchange\nInput \[\d+\]: .*neighborhood#", plan)]
-    assert len(whole) == 1
+    rows = [(*map(str, range(i, i + 12)), dt.datetime(2015, 1, 1)) for i in range(20)]
+    for copies, expected in ((1, 0), (2, 1)):
+        ids = with_content_ids(spark.createDataFrame(rows * copies, schema))
+        ids.collect()
+        plan = spark._jvm.PythonSQLUtils.explainString(ids._jdf.queryExecution(), "formatted")
+        shuffles = set(re.findall(r"Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0]))
+        whole = [n for n in shuffles if re.search(rf"\({n}\) Exchange\nInput \[\d+\]: .*neighborhood#", plan)]
+        assert len(whole) == expected
 
 
 def test_ids_for_a_hot_copy_group_are_split_into_blocks(spark, monkeypatch):
