@@ -174,3 +174,14 @@ def test_ids_for_a_hot_copy_group_are_split_into_blocks(spark, monkeypatch):
     assert len(got) == 54 and len({r.id for r in got}) == 54
     later = {r.id for r in got if r.received_at.day == 2}
     assert later == {_expected_id(row, k) for k in (51, 52, 53)}
+
+
+def test_rejected_rows_are_found_without_moving_records(spark):
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz"
+    base = new_work_path(spark, "few-records")
+    rows = [(f"1/{i}/{year}", *map(str, range(11)), dt.datetime(2015, 1, 1)) for i in range(1, 11) for year in (2009, 2014)]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(base, "incident_feed.parquet"))
+    rejected = storage.feed_rejected_rows(spark, base)
+    assert {(r.crimeyear, r.reject_reason) for r in rejected.collect()} == {(2009, "year_out_of_range")} and rejected.count() == 10
+    plan = spark._jvm.PythonSQLUtils.explainString(rejected._jdf.queryExecution(), "formatted").split("== Initial Plan ==")[0]
+    assert not re.search(r"\) Exchange\nInput \[\d+\]: .*neighborhood#", plan)
