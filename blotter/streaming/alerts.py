@@ -2,7 +2,7 @@
 
 An incident is alerted when a second one of its category turns out to have
 happened close by shortly before, as soon as both have been reported.  State is
-kept per category, map square and span of days, and is dropped as a whole once
+kept per map square and span of days, and is dropped as a whole once
 no report can matter to it any more.
 """
 
@@ -19,63 +19,53 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.deploy import ship_to_executors
-from blotter.functions.parsing import content_digest, content_fingerprint, parse_crime_day, parse_latitude, parse_longitude
+from blotter.functions.parsing import content_fingerprint, parse_crime_day, parse_latitude, parse_longitude
 from blotter.operators.geo import known_point, plane_metres
+from blotter.operators.preceding import preceding_pairs
 from blotter.schemas import FEED_COLUMNS
 from blotter.streaming.jobs import _batch_dir, _run, _state_partitions, _stream_files, wall_clock_instant
 
-KEYS = ["description", "column", "row", "span"]
+KEYS = ["column", "row", "span"]
 ALERTS = "record string, alerted_at timestamp_ntz"
 DAY_MS = 86_400_000
-#: Pairs of incidents whose distances are computed at once.
-PAIRS = 4_000_000
+#: What incidents are compared by, `kind` being the number of their category.
+POINT = ["kind", "x", "y", "day"]
 
 
 def _watched(records: DataFrame, radius_m: float, window_days: int, report_days: int, square_m: float) -> DataFrame:
-    """Each record once where it may be alerted (with its text), and once in every square and span it may warn about."""
+    """Each record once in every square and span it may warn about or be alerted in, with its text in its own."""
     day = parse_crime_day("crimedate")
     lat, lon = parse_latitude("latlon"), parse_longitude("latlon")
     x, y = plane_metres(F.col("lat"), F.col("lon"))
-    slack = 0.001
+    reach = radius_m + 0.001
+    # An exploded row is read once; a plain column would be read again for each of the conditions on it.
+    read = F.explode(F.array(F.struct(F.unix_date(day).alias("day"), lat.alias("lat"), lon.alias("lon")))).alias("read")
     placed = (
-        records.select(
-            "description", "received_at", F.unix_date(day).alias("day"), lat.alias("lat"), lon.alias("lon"),
-            content_digest(FEED_COLUMNS).alias("content"), content_fingerprint(FEED_COLUMNS).alias("record"),
-        )
-        .where("description IS NOT NULL AND day IS NOT NULL")
-        .where(known_point(F.col("lat"), F.col("lon")) & (F.unix_date(F.to_date("received_at")) - F.col("day") <= report_days))
-        .withColumn("x", x)
-        .withColumn("y", y)
+        records.where("description IS NOT NULL")
+        .select("*", read)
+        .select("*", "read.*")
+        .where(F.col("day").isNotNull() & (F.unix_date(F.to_date("received_at")) - F.col("day") <= report_days))
+        .where(known_point(F.col("lat"), F.col("lon")))
+        .select("description", "received_at", "day", x.alias("x"), y.alias("y"), content_fingerprint(FEED_COLUMNS).alias("text"))
+        .withColumn("content", F.unhex(F.md5("text")))
     )
 
-    def squares(c: str, reach: float):
-        return F.sequence(F.floor((F.col(c) - reach) / square_m), F.floor((F.col(c) + reach) / square_m))
-
-    def spans(first: int, last: int):
-        return F.sequence(F.floor((F.col("day") + first) / window_days), F.floor((F.col("day") + last) / window_days))
-
-    common = ["description", "x", "y", "day", "content", wall_clock_instant(F.col("received_at")).alias("event_time"), "received_at"]
-    roles = []
-    for record, reach, first, last in (("record", 0.0, 0, 0), (None, radius_m + slack, 1, window_days)):
-        text = F.col(record) if record else F.lit(None).cast("string")
-        place = F.flatten(F.transform(squares("x", reach), lambda c: F.flatten(F.transform(squares("y", reach), lambda r: F.transform(
-            spans(first, last), lambda s: F.struct(c.alias("column"), r.alias("row"), s.alias("span")))))))
-        roles.append(F.transform(place, lambda p: F.struct(p["column"].alias("column"), p["row"].alias("row"), p["span"].alias("span"), text.alias("record"))))
-    return placed.select(*common, F.explode(F.concat(*roles)).alias("at")).select(
-        "description", "x", "y", "day", "content", "event_time", "received_at", "at.*"
+    def squares(c: str):
+        return F.explode(F.sequence(F.floor((F.col(c) - reach) / square_m), F.floor((F.col(c) + reach) / square_m)))
+
+    spans = F.explode(F.sequence(F.floor(F.col("day") / window_days), F.floor((F.col("day") + window_days) / window_days)))
+    own = (F.floor(F.col("x") / square_m) == F.col("column")) & (F.floor(F.col("y") / square_m) == F.col("row")) & (F.floor(F.col("day") / window_days) == F.col("span"))
+    return placed.withColumn("column", squares("x")).withColumn("row", squares("y")).withColumn("span", spans).select(
+        "description", "x", "y", "day", "content", wall_clock_instant(F.col("received_at")).alias("event_time"), "received_at",
+        *KEYS, F.when(own, F.col("text")).alias("record"),
     )
 
 
-def first_arrivals(causes: np.ndarray, places: np.ndarray, radius_m: float, window_days: int) -> np.ndarray:
-    """For each of `places` (x, y, day), the earliest arrival among `causes` (x, y, day, arrival) that precede it close by, else infinity."""
-    found = np.full(len(places), np.inf)
-    step = max(1, PAIRS // max(1, len(causes)))
-    for start in range(0, len(places), step):
-        part = places[start : start + step, None, :]
-        days = part[..., 2] - causes[:, 2]
-        close = (part[..., 0] - causes[:, 0]) ** 2 + (part[..., 1] - causes[:, 1]) ** 2 <= radius_m**2
-        meets = close & (days >= 1) & (days <= window_days)
-        found[start : start + step] = np.where(meets, causes[:, 3], np.inf).min(axis=1, initial=np.inf)
+def first_arrivals(causes: pd.DataFrame, places: pd.DataFrame, radius_m: float, window_days: int) -> np.ndarray:
+    """For each of `places`, the earliest arrival among `causes` of its kind that precede it close by, else infinity."""
+    found, arrived = np.full(len(places), np.inf), causes["arrived"].to_numpy(float)
+    for i, j in preceding_pairs(causes[POINT].to_numpy(float), places[POINT].to_numpy(float), radius_m, window_days):
+        np.minimum.at(found, i, arrived[j])
     return found
 
 
@@ -108,34 +98,34 @@ def run_near_repeat_alerts(
         if state.hasTimedOut:
             state.remove()
             return
-        early, known, causes, waiting = pickle.loads(state.get[0]) if state.exists else (set(), set(), {}, [])
-        rows = []
-        for batch in batches:
-            # Whole microseconds since 1970 stay exact in a double for centuries.
-            arrived = batch["received_at"].to_numpy().astype("datetime64[us]").astype(np.int64).astype(float)
-            rows += zip(arrived.tolist(), *(batch[c].tolist() for c in ("day", "x", "y", "content", "record")))
-        for arrived, day, x, y, content, record in sorted(rows, key=lambda row: row[0]):
-            if arrived < day * DAY_MS * 1000:
-                early.add(content)
-            elif content in early:
-                continue
-            elif record is None:
-                # Of incidents at one place and day, the first reported says it all.
-                causes.setdefault((x, y, day), arrived)
-            elif content not in known:
-                known.add(content)
-                waiting.append((record, x, y, day, arrived))
-        places = np.array([w[1:4] for w in waiting], dtype=float).reshape(-1, 3)
-        first = first_arrivals(np.array([(*c, at) for c, at in causes.items()]).reshape(-1, 4), places, radius_m, window_days)
-        alerted = [(w[0], max(w[4], cause)) for w, cause in zip(waiting, first) if cause < np.inf]
-        waiting = [w for w, cause in zip(waiting, first) if cause == np.inf]
-        state.update((pickle.dumps((early, known, causes, waiting)),))
+        # Whole microseconds since 1970 stay exact in a double for centuries.
+        rows = pd.concat(batches)
+        rows["arrived"] = rows["received_at"].to_numpy().astype("datetime64[us]").astype(np.int64)
+        rows = rows.astype({"day": "int64"}).sort_values("arrived", kind="stable")
+        nothing = rows.iloc[:0].assign(kind=0)[[*POINT, "arrived", "record"]]
+        kinds, early, known, causes, waiting = pickle.loads(state.get[0]) if state.exists else ({}, set(), set(), nothing.drop(columns="record"), nothing)
+        for kind in rows["description"].unique():
+            kinds.setdefault(kind, len(kinds))
+        rows["kind"] = rows["description"].map(kinds)
+        early.update(rows["content"][rows["arrived"] < rows["day"] * (DAY_MS * 1000)])
+        rows = rows[~rows["content"].isin(early)]
+        places = rows[rows["record"].notna()].drop_duplicates("content")
+        places = places[~places["content"].isin(known)]
+        known.update(places["content"])
+        # Of incidents at one place and day, the first reported says it all.
+        fresh = rows[causes.columns].drop_duplicates(POINT)
+        causes = pd.concat([causes, fresh]).drop_duplicates(POINT)
+        # Those that wait were compared with the earlier reports when these came.
+        asked = pd.concat([waiting, places[waiting.columns]])
+        first = np.concatenate([first_arrivals(fresh, waiting, radius_m, window_days), first_arrivals(causes, places, radius_m, window_days)])
+        alerted = asked[first < np.inf]
+        state.update((pickle.dumps((kinds, early, known, causes, asked[first == np.inf])),))
         # The last incident of the span may be reported, or a report warn about it, until then.
-        end = ((int(key[3]) + 1) * window_days + report_days) * DAY_MS
+        end = ((int(key[2]) + 1) * window_days + report_days) * DAY_MS
         state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
-        if alerted:
-            times = np.array([at for _, at in alerted]).astype(np.int64).astype("datetime64[us]")
-            yield pd.DataFrame({"record": [record for record, _ in alerted], "alerted_at": times})
+        if len(alerted):
+            times = np.maximum(alerted["arrived"].to_numpy(float), first[first < np.inf]).astype(np.int64).astype("datetime64[us]")
+            yield pd.DataFrame({"record": alerted["record"].to_numpy(), "alerted_at": times})
 
     found = (
         records.withWatermark("event_time", "1 day")
