@@ -79,3 +79,12 @@ def test_late_early_and_repeated_reports(spark):
     ]
     found = streamed(spark, rows, [2, 5])
     assert found == plain_alerts(rows) == {(*rows[1][:-1], rows[0][-1])}
+
+
+def test_categories_share_the_state_of_their_square(spark):
+    """A record at the edge of two squares goes to both, in its own fortnight and the next; a category needs no group of its own."""
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz"
+    rows = [record(0, 1000, 1, kind=f"KIND {i}", code=str(i)) for i in range(40)]
+    watched = alerts._watched(spark.createDataFrame(rows, schema), 200.0, 14, 14, 10_000.0)
+    assert watched.count() == 4 * watched.where("record IS NOT NULL").count() == 160
+    assert watched.select(*alerts.KEYS).distinct().count() == 4
