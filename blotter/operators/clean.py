@@ -33,7 +33,8 @@ def with_content_ids(
     are shuffled and numbered.  If very many contents repeat, all records are.
 
     `prior_occurrences` (columns `digest`, `n`) lets a later batch carry on
-    the numbering where earlier batches of the same feed stopped.
+    the numbering where earlier batches of the same feed stopped.  Counts of one
+    digest add up, and those of contents that are not in `feed` do no harm.
 
     Returns the 12 feed columns, `order_col` and `id`, one row per input row.
     """
@@ -44,7 +45,12 @@ def with_content_ids(
         marks = marks.unionByName(prior_occurrences.select(F.xxhash64("digest").alias("_mark")))
     repeated = repeated_marks(marks)
     if repeated is None:
+        if prior_occurrences is not None:
+            here = feed.select(content_digest(FEED_COLUMNS).alias("digest")).distinct()
+            prior_occurrences = prior_occurrences.join(here, "digest", "left_semi")
         return _numbered(feed, order_col, prior_occurrences)
+    if prior_occurrences is not None:
+        prior_occurrences = prior_occurrences.withColumn("_mark", F.xxhash64("digest")).join(repeated, "_mark", "left_semi").drop("_mark")
     marked = feed.select(*FEED_COLUMNS, order_col, mark.alias("_mark"))
     once = marked.join(repeated, "_mark", "left_anti")
     once = once.select(*FEED_COLUMNS, order_col, content_id(FEED_COLUMNS, F.lit(1).cast("long")).alias("id"))

@@ -5,9 +5,9 @@ after the last fully loaded day, cleans them, gives them content-derived ids,
 checks them, appends their clean rows to year-partitioned Parquet and inserts
 the valid new keys into the keyed table.  The state lives in one folder:
 
-* ``clean/`` - the year-partitioned Parquet of clean rows;
-* ``staging/`` - each run's clean rows with their arrival day;
-* ``occurrences/`` - how often each content arrived, as 16-byte digests in
+* ``clean/`` - the year-partitioned Parquet of clean rows, within a year by the
+  run's first arrival day.  The keyed table is loaded from these files;
+* ``occurrences/`` - the contents that arrived, as 16-byte digests in
   folders by the run's first arrival day and the incident year.  Later runs
   carry on the occurrence numbering from it, and read only the incident years
   that their own rows are from;
@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import content_digest, incident_year
 from blotter.operators import keyed
 from blotter.operators.clean import clean_incident_columns, with_content_ids
-from blotter.schemas import CLEAN_COLUMNS, FEED_COLUMNS
-from blotter.sources.sinks import read_clean_parquet, write_parquet_by_year
+from blotter.operators.marks import MARKS_IN_TASK
+from blotter.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_COLUMNS
+from blotter.sources.sinks import COMPRESSION, read_clean_parquet, write_parquet_for_table
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import new_work_path
 from blotter.plans.storage import keyed_table_from_store
@@ -119,25 +120,38 @@ class ArrivalDayLoader:
             end = pending.agg(F.max("arrival_day")).first()[0]
         return first, end
 
-    def _prior_occurrences(self, batch: DataFrame, first: dt.date) -> DataFrame | None:
-        """How often the contents of `batch` arrived before `first`."""
+    def _prior_occurrences(self, batch: DataFrame, first: dt.date, few: bool) -> DataFrame | None:
+        """Counts of the contents that arrived before `first`: of those in `batch` if it has `few` rows, else maybe of others too."""
         counts = self._read_if_present(lambda: self.spark.read.schema(OCCURRENCES_SCHEMA).parquet(self._path("occurrences")))
         if counts is None:
             return None
         # Equal contents have equal dates, so other incident years can't hold any; a four-digit year has few values.
         years = [r[0] for r in batch.select(self._incident_year()).distinct().collect()]
         counts = counts.where((F.col("first_day") < F.lit(first)) & F.col("incident_year").isin(years))
-        wanted = batch.select(content_digest(FEED_COLUMNS).alias("digest")).distinct()
-        return counts.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.sum("n").alias("n"))
+        if few:
+            # The batch goes to the counts, so that a day's load doesn't move those of whole years.
+            wanted = batch.select(F.xxhash64(content_digest(FEED_COLUMNS)).alias("_mark"))
+            counts = counts.withColumn("_mark", F.xxhash64("digest")).join(F.broadcast(wanted), "_mark", "left_semi")
+        return counts.select("digest", "n")
 
     @staticmethod
     def _incident_year() -> Column:
         return F.coalesce(incident_year("crimedate"), F.lit(-1)).alias("incident_year")
 
-    def _store_occurrences(self, batch: DataFrame, first: dt.date) -> None:
-        """Write how often each content is in the run that starts on day `first`."""
-        counts = batch.groupBy(self._incident_year(), content_digest(FEED_COLUMNS).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
-        write_parquet_by_year(counts, self._path("occurrences", f"first_day={first}"), by="incident_year", mode="overwrite")
+    def _store_occurrences(self, batch: DataFrame, first: dt.date, few: bool) -> None:
+        """Write the contents in the run that starts on day `first`, one count per record; only `few` rows are brought together."""
+        counts = batch.select(self._incident_year(), content_digest(FEED_COLUMNS).alias("digest"), F.lit(1).cast("long").alias("n"))
+        if few:
+            counts = counts.hint("rebalance", "incident_year")
+        path = self._path("occurrences", f"first_day={first}")
+        counts.write.mode("overwrite").partitionBy("incident_year").option("compression", COMPRESSION).parquet(path)
+
+    def _clean_since(self, first: dt.date, recovering: bool) -> DataFrame:
+        """The clean rows of the run that starts on day `first`, and of one that stopped before it if `recovering`."""
+        path = self._path("clean")
+        files = path if recovering else os.path.join(path, "crimeyear=*", f"first_day={first}")
+        rows = self.spark.read.schema(CLEAN_SCHEMA).option("basePath", path).parquet(files)
+        return rows.where(F.col("first_day") >= F.lit(first)).select(*CLEAN_COLUMNS)
 
     def run_once(self, until: dt.date | None = None, max_days: int | None = 1) -> tuple[dt.date, dt.date] | None:
         """Load the next `max_days` arrival days (all pending days for None), up to `until`.
@@ -155,26 +169,20 @@ class ArrivalDayLoader:
         self._record("started", run, self.spark.createDataFrame([(first, None)], "day date, n long"))
 
         batch = self.feed.where(F.col("arrival_day").between(F.lit(first), F.lit(last)))
-        numbered = with_content_ids(batch, prior_occurrences=self._prior_occurrences(batch, first))
-        # The run's clean rows are written once, so the Parquet copy and the
-        # keyed table get the very same rows, and a retry rewrites the same folder.
-        staging = self._path("staging", f"run={run}")
-        by_day = clean_incident_columns(numbered.withColumn("arrival_day", F.to_date("received_at")), keep=("arrival_day",))
-        by_day.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(by_day.schema).parquet(staging)
-        clean = staged.select(*CLEAN_COLUMNS)
+        few = batch.count() <= MARKS_IN_TASK
+        fresh = clean_incident_columns(with_content_ids(batch, prior_occurrences=self._prior_occurrences(batch, first, few)))
         clean_path = self._path("clean")
-        fresh = clean
         if recovering:
             stored = self._stored_ids(clean_path)
             if stored is not None:
-                fresh = clean.join(stored, "id", "left_anti")
-        write_parquet_by_year(fresh, clean_path, mode="append")
-        accepted, rejected = keyed.split_accepted(clean)
+                fresh = fresh.join(stored, "id", "left_anti")
+        write_parquet_for_table(fresh.withColumn("first_day", F.lit(first)), clean_path, within=("first_day",), mode="append")
+        # The table is loaded from what was written, so both hold the very same rows.
+        accepted, rejected = keyed.split_accepted(self._clean_since(first, recovering))
         rejected.write.mode("overwrite").parquet(self._path("rejected", f"run={run}"))
-        keyed.insert_new_rows(self.spark, self.table, accepted)
-        self._store_occurrences(batch, first)
-        self._record("done", run, staged.groupBy(F.col("arrival_day").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+        keyed.insert_new_rows(self.spark, self.table, accepted, grouped=True)
+        self._store_occurrences(batch, first, few)
+        self._record("done", run, batch.groupBy(F.col("arrival_day").alias("day")).agg(F.count(F.lit(1)).alias("n")))
         return first, last
 
     def run(self, until: dt.date | None = None, max_days: int | None = 1) -> list[tuple[dt.date, dt.date]]:

@@ -19,6 +19,7 @@ from blotter.sources.sinks import (
     create_table_if_absent,
     read_clean_parquet,
     write_parquet_by_year,
+    write_parquet_for_table,
 )
 from blotter.sources.tables import read_table
 from blotter.sources.text import classify_feed_lines, read_tsv, split_classified, write_tsv
@@ -198,10 +199,10 @@ def etl_to_keyed_table(spark: SparkSession, feed: DataFrame, parquet_path: str,
     """
     if not spark.catalog.tableExists(table):
         raise ValueError(f"keyed table {table} does not exist")
-    write_parquet_by_year(clean_feed(feed), parquet_path)
+    write_parquet_for_table(clean_feed(feed), parquet_path)
     written = read_clean_parquet(spark, parquet_path)
     accepted, rejected = keyed.split_accepted(written)
-    keyed.insert_new_rows(spark, table, accepted)
+    keyed.insert_new_rows(spark, table, accepted, grouped=True)
     return spark.table(table).select(*CLEAN_COLUMNS), rejected
 
 
@@ -239,10 +240,10 @@ def feed_lines_to_keyed_table(
     accepted, quarantine = split_classified(classified)
     quarantine.write.parquet(f"{folder}/quarantine")
     identified = accepted.withColumn("id", uuid_text_from_hex(F.md5(F.concat(F.lit("feed line "), F.col("line_id").cast("string")))))
-    write_parquet_by_year(clean_incident_columns(identified), f"{folder}/clean")
+    write_parquet_for_table(clean_incident_columns(identified), f"{folder}/clean")
     valid, refused = keyed.split_accepted(read_clean_parquet(spark, f"{folder}/clean"))
     refused.write.parquet(f"{folder}/refused")
-    keyed.insert_new_rows(spark, table, valid)
+    keyed.insert_new_rows(spark, table, valid, grouped=True)
     year = incident_year(F.element_at("fields", F.col("_pos_crimedate")))
     in_table = keyed.year_is_kept(year)
     outcome = (

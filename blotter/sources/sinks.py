@@ -12,6 +12,8 @@ from blotter.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 MAX_ROWS_PER_FILE = 300_000
 # Hash buckets of id within each year of the keyed table.
 KEYED_BUCKETS = 10
+# Ids are random hexadecimal digits, which this codec halves and the default one leaves as they are.
+COMPRESSION = "zstd"
 
 
 def write_parquet_by_year(
@@ -34,6 +36,23 @@ def write_parquet_by_year(
         .write.mode(mode)
         .partitionBy(by)
         .option("maxRecordsPerFile", max_records)
+        .option("compression", COMPRESSION)
+        .parquet(path)
+    )
+
+
+def write_parquet_for_table(df: DataFrame, path: str, within: tuple[str, ...] = (), mode: str = "error") -> None:
+    """Clean incidents as Parquet by year, and by the columns `within` a year, laid out for the keyed table.
+
+    Each file holds the rows of one bucket or a few, so rows read from here can
+    go into the table without being moved again.  Files have at most `MAX_ROWS_PER_FILE` rows.
+    """
+    (
+        grouped_by_bucket(df)
+        .write.mode(mode)
+        .partitionBy("crimeyear", *within)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .option("compression", COMPRESSION)
         .parquet(path)
     )
 
@@ -77,5 +96,6 @@ def create_bucketed_table(
         .partitionBy(partition_by)
         .bucketBy(buckets, bucket_by)
         .option("path", path)
+        .option("compression", COMPRESSION)
         .saveAsTable(name)
     )

@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import content_digest
-from blotter.operators import keyed
+from blotter.operators import keyed, marks
 from blotter.operators.clean import clean_feed, with_content_ids
 from blotter.plans import feed as feed_jobs
 from blotter.plans import loads, storage
-from blotter.schemas import CLEAN_COLUMNS, FEED_COLUMNS
+from blotter.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_COLUMNS
 from blotter.sources.sinks import read_clean_parquet
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import new_work_path
@@ -185,3 +185,37 @@ def test_rejected_rows_are_found_without_moving_records(spark):
     assert {(r.crimeyear, r.reject_reason) for r in rejected.collect()} == {(2009, "year_out_of_range")} and rejected.count() == 10
     plan = spark._jvm.PythonSQLUtils.explainString(rejected._jdf.queryExecution(), "formatted").split("== Initial Plan ==")[0]
     assert not re.search(r"\) Exchange\nInput \[\d+\]: .*neighborhood#", plan)
+
+
+def _repeating_feed(spark):
+    """40 records a day for three days, made up for the test; some contents come again, on one day or on others."""
+    rows = [(f"3/{i % 28 + 1}/{2012 + i % 3}", *(f"v{i}-{c}" for c in range(11)), dt.datetime(2015, 1, 1 + day, i % 24)) for day in range(3) for i in range(20 * day, 20 * day + 30)]
+    rows += [(*rows[0][:12], dt.datetime(2015, 1, 1 + day, 23)) for day in range(3) for _ in range(10)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz")
+
+
+def _empty_table(spark):
+    return storage.keyed_table_from_store(spark, spark.createDataFrame([], CLEAN_SCHEMA))
+
+
+@pytest.mark.parametrize("in_task, repeated_in_task", [(0, 1000), (0, 0)])
+def test_numbering_goes_on_from_run_to_run_for_large_batches(spark, monkeypatch, in_task, repeated_in_task):
+    monkeypatch.setattr(loads, "MARKS_IN_TASK", in_task)
+    monkeypatch.setattr(marks, "MARKS_IN_TASK", repeated_in_task)
+    feed = _repeating_feed(spark)
+    loader = loads.ArrivalDayLoader(spark, feed, _empty_table(spark), new_work_path(spark, "daily-sizes"))
+    assert len(loader.run()) == 3
+    assert normalise(loader.keyed_rows().collect()) == normalise(clean_feed(feed).collect())
+
+
+def test_daily_load_moves_clean_rows_once_and_keeps_two_copies(spark, monkeypatch):
+    """They are brought together for the Parquet copy, and the table is loaded from its files as they are."""
+    table, state = _empty_table(spark), new_work_path(spark, "daily-moves")
+    moved, whole = [], keyed.grouped_by_bucket
+    monkeypatch.setattr(keyed, "grouped_by_bucket", lambda rows: moved.append(rows.count()) or whole(rows))
+    feed = _repeating_feed(spark)
+    loader = loads.ArrivalDayLoader(spark, feed, table, state)
+    loader.run()
+    assert sum(moved) == 0
+    assert normalise(loader.keyed_rows().collect()) == normalise(clean_feed(feed).collect())
+    assert set(os.listdir(state.replace("file:", ""))) == {"clean", "occurrences", "progress", "rejected"}
