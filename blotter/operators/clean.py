@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import content_digest, content_id, incident_year, parse_latitude, parse_longitude
 from blotter.operators.marks import repeated_marks
 from blotter.schemas import CLEAN_COLUMNS, FEED_COLUMNS
+from blotter.sources.workspace import written_once
 
 
 # Most copies of one record expanded by one task.
@@ -30,7 +31,8 @@ def with_content_ids(
 
     Contents are counted first, by an 8-byte mark.  A record whose mark is there
     once is the first of its content and stays where it is; only the others
-    are shuffled and numbered.  If very many contents repeat, all records are.
+    are shuffled and numbered, from a copy of their own, since the numbering reads
+    them several times.  If very many contents repeat, all records are numbered.
 
     `prior_occurrences` (columns `digest`, `n`) lets a later batch carry on
     the numbering where earlier batches of the same feed stopped.  Counts of one
@@ -38,27 +40,29 @@ def with_content_ids(
 
     Returns the 12 feed columns, `order_col` and `id`, one row per input row.
     """
-    mark = F.xxhash64(content_digest(FEED_COLUMNS))
-    marks = feed.select(mark.alias("_mark"))
+    records = feed.select(*FEED_COLUMNS, order_col, content_digest(FEED_COLUMNS).alias("_digest"))
+    mark = F.xxhash64("_digest").alias("_mark")
+    marks = records.select(mark)
     if prior_occurrences is not None:
         # A content that came before repeats, even if it is here once.
         marks = marks.unionByName(prior_occurrences.select(F.xxhash64("digest").alias("_mark")))
     repeated = repeated_marks(marks)
     if repeated is None:
         if prior_occurrences is not None:
-            here = feed.select(content_digest(FEED_COLUMNS).alias("digest")).distinct()
+            here = records.select(F.col("_digest").alias("digest")).distinct()
             prior_occurrences = prior_occurrences.join(here, "digest", "left_semi")
-        return _numbered(feed, order_col, prior_occurrences)
+        return _numbered(records, order_col, prior_occurrences)
     if prior_occurrences is not None:
         prior_occurrences = prior_occurrences.withColumn("_mark", F.xxhash64("digest")).join(repeated, "_mark", "left_semi").drop("_mark")
-    marked = feed.select(*FEED_COLUMNS, order_col, mark.alias("_mark"))
+    marked = records.select("*", mark)
     once = marked.join(repeated, "_mark", "left_anti")
     once = once.select(*FEED_COLUMNS, order_col, content_id(FEED_COLUMNS, F.lit(1).cast("long")).alias("id"))
-    return once.unionByName(_numbered(marked.join(repeated, "_mark", "left_semi").drop("_mark"), order_col, prior_occurrences))
+    others = written_once(marked.join(repeated, "_mark", "left_semi").drop("_mark"), "repeated-records")
+    return once.unionByName(_numbered(others, order_col, prior_occurrences))
 
 
-def _numbered(feed: DataFrame, order_col: str, prior_occurrences: DataFrame | None) -> DataFrame:
-    """`with_content_ids` for records that mostly repeat.
+def _numbered(records: DataFrame, order_col: str, prior_occurrences: DataFrame | None) -> DataFrame:
+    """`with_content_ids` for records that mostly repeat, with their `_digest`.
 
     Whole records are shuffled once, by content and time, and numbered among
     their exact copies.  How many equal records came earlier is found from digests,
@@ -67,7 +71,7 @@ def _numbered(feed: DataFrame, order_col: str, prior_occurrences: DataFrame | No
     arriving is spread over as many tasks as days.
     """
     at = ["_digest", "_time"]
-    records = feed.select(*FEED_COLUMNS, order_col, content_digest(FEED_COLUMNS).alias("_digest"), F.coalesce(order_col, F.lit(UNDATED).cast(feed.schema[order_col].dataType)).alias("_time"))
+    records = records.withColumn("_time", F.coalesce(order_col, F.lit(UNDATED).cast(records.schema[order_col].dataType)))
     seen = records.select("_digest", F.lit(1).cast("long").alias("_n"))
     if prior_occurrences is not None:
         prior = prior_occurrences.select(F.col("digest").alias("_digest"), F.col("n").alias("_n"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.workspace import new_work_path
+from blotter.sources.workspace import written_once
 
 #: Most marks that are sent to every task.
 MARKS_IN_TASK = 5_000_000
@@ -18,7 +18,5 @@ MARKS_IN_TASK = 5_000_000
 
 def repeated_marks(marks: DataFrame) -> DataFrame | None:
     """The values of `_mark` that occur more than once, to be sent to every task; None if they are too many for that."""
-    spark, path = marks.sparkSession, new_work_path(marks.sparkSession, "marks")
-    marks.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_mark").write.parquet(path)
-    repeated = spark.read.schema("_mark long").parquet(path)
+    repeated = written_once(marks.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_mark"), "marks")
     return F.broadcast(repeated) if repeated.count() <= MARKS_IN_TASK else None

@@ -157,6 +157,22 @@ def test_numbering_shuffles_whole_records_once(spark):
         assert len(whole) == expected
 
 
+def test_numbering_reads_the_feed_once_more_after_the_marks(spark):
+    """Records that repeat are numbered from a copy of their own, also those with nulls or without a time."""
+    path = new_work_path(spark, "repeating-feed")
+    at = [None, dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 3)]
+    often, single = [("a", *[None] * 10, ""), (None,) * 12], [(str(i), *"bcdefghijkl") for i in range(5)]
+    rows = [(*content, time) for content in often for time in at] + [(*content, at[1]) for content in single]
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    ids = with_content_ids(spark.read.parquet(path))
+    plan = spark._jvm.PythonSQLUtils.explainString(ids._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Location: .*repeating-feed", plan)) == 1
+    expected = {(time, _expected_id(content, k)) for content in often for k, time in enumerate(at, start=1)}
+    assert {(r.received_at, r.id) for r in ids.collect()} == expected | {(at[1], _expected_id(content, 1)) for content in single}
+    assert with_content_ids(spark.read.parquet(path).where("false")).collect() == []
+
+
 def test_ids_for_a_hot_copy_group_are_split_into_blocks(spark, monkeypatch):
     """A record delivered many times: every copy gets its own occurrence number and id."""
     from blotter.operators import clean
