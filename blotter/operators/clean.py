daily_incremental_load: look through the feed less often in each run

Symptom: every run of the load, also that of a single day, read the whole feed about twelve times.
Evidence: the event log shows separate scans for the run's first day, last day, size, incident years, contents, ids, digests and progress records.
Fix: count the records by day once and take the run's range, size and progress records from that. Store the run's digests first and tell from them which contents repeat or came before. Copy a run's records out of the feed once if they are a small share of it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2611 -> 1699 s, shuffle 5.00 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 35.40 -> 13.98 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10838 -> 7821 s, shuffle 29.91 -> 29.91 GB, spill 0.00 -> 0.00 GB, read 212.26 -> 83.68 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2671 -> 2034 s, shuffle 4.93 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 35.37 -> 13.95 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -21,6 +21,7 @@ def with_content_ids(
     feed: DataFrame,
     order_col: str = "received_at",
     prior_occurrences: DataFrame | None = None,
+    digests: DataFrame | None = None,
 ) -> DataFrame:
     """Give every feed record a repeatable id from its content and occurrence.
 
@@ -37,24 +38,26 @@ def with_content_ids(
     `prior_occurrences` (columns `digest`, `n`) lets a later batch carry on
     the numbering where earlier batches of the same feed stopped.  Counts of one
     digest add up, and those of contents that are not in `feed` do no harm.
+    `digests` (column `digest`) are those of the records in `feed`, for callers that
+    have them stored; otherwise they are worked out.
 
     Returns the 12 feed columns, `order_col` and `id`, one row per input row.
     """
     records = feed.select(*FEED_COLUMNS, order_col, content_digest(FEED_COLUMNS).alias("_digest"))
-    mark = F.xxhash64("_digest").alias("_mark")
-    marks = records.select(mark)
+    if digests is None:
+        digests = records.select(F.col("_digest").alias("digest"))
+    marks = digests.select(F.xxhash64("digest").alias("_mark"))
     if prior_occurrences is not None:
         # A content that came before repeats, even if it is here once.
         marks = marks.unionByName(prior_occurrences.select(F.xxhash64("digest").alias("_mark")))
     repeated = repeated_marks(marks)
     if repeated is None:
         if prior_occurrences is not None:
-            here = records.select(F.col("_digest").alias("digest")).distinct()
-            prior_occurrences = prior_occurrences.join(here, "digest", "left_semi")
+            prior_occurrences = prior_occurrences.join(digests.distinct(), "digest", "left_semi")
         return _numbered(records, order_col, prior_occurrences)
     if prior_occurrences is not None:
         prior_occurrences = prior_occurrences.withColumn("_mark", F.xxhash64("digest")).join(repeated, "_mark", "left_semi").drop("_mark")
-    marked = records.select("*", mark)
+    marked = records.withColumn("_mark", F.xxhash64("_digest"))
     once = marked.join(repeated, "_mark", "left_anti")
     once = once.select(*FEED_COLUMNS, order_col, content_id(FEED_COLUMNS, F.lit(1).cast("long")).alias("id"))
     others = written_once(marked.join(repeated, "_mark", "left_semi").drop("_mark"), "repeated-records")

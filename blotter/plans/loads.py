@@ -10,7 +10,8 @@ the valid new keys into the keyed table.  The state lives in one folder:
 * ``occurrences/`` - the contents that arrived, as 16-byte digests in
   folders by the run's first arrival day and the incident year.  Later runs
   carry on the occurrence numbering from it, and read only the incident years
-  that their own rows are from;
+  that their own rows are from.  A run writes its own first and tells from them
+  which of its contents repeat;
 * ``progress/`` - ``started`` before a run writes anything, and after all its
   writes ``done`` with one record per arrival day.  The last ``done`` day is
   the last fully loaded one.
@@ -39,11 +40,13 @@ from blotter.operators.marks import MARKS_IN_TASK
 from blotter.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_COLUMNS
 from blotter.sources.sinks import COMPRESSION, read_clean_parquet, write_parquet_for_table
 from blotter.sources.tables import read_table
-from blotter.sources.workspace import new_work_path
+from blotter.sources.workspace import new_work_path, written_once
 from blotter.plans.storage import keyed_table_from_store
 
 PROGRESS_SCHEMA = "state string, day date, n long"
 OCCURRENCES_SCHEMA = "digest binary, n long, first_day date, incident_year int"
+#: A run with less than this share of the feed's records copies them out, as looking for them in the whole feed costs more.
+SMALL_SHARE = 0.1
 
 
 class ArrivalDayLoader:
@@ -103,35 +106,35 @@ class ArrivalDayLoader:
         return done, started is not None and (done is None or started > done)
 
     # -- one run -----------------------------------------------------------------------------
-    def _next_range(self, last: dt.date | None, until: dt.date | None, max_days: int | None) -> tuple[dt.date, dt.date] | None:
-        pending = self.feed
-        if last is not None:
-            pending = pending.where(F.col("arrival_day") > F.lit(last))
-        if until is not None:
-            pending = pending.where(F.col("arrival_day") <= F.lit(until))
-        first = pending.agg(F.min("arrival_day")).first()[0]
-        if first is None:
+    def _records_by_day(self) -> dict[dt.date, int]:
+        """How many records of the feed arrived on each day."""
+        days = self.feed.where("arrival_day IS NOT NULL").groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n"))
+        return {r.arrival_day: r.n for r in days.collect()}
+
+    @staticmethod
+    def _next_range(days: dict[dt.date, int], last: dt.date | None, until: dt.date | None, max_days: int | None) -> tuple[dt.date, dt.date] | None:
+        pending = [day for day in days if (last is None or day > last) and (until is None or day <= until)]
+        if not pending:
             return None
-        end = until
+        first, end = min(pending), until
         if max_days is not None:
             cap = first + dt.timedelta(days=max_days - 1)
             end = cap if end is None else min(end, cap)
-        if end is None:
-            end = pending.agg(F.max("arrival_day")).first()[0]
-        return first, end
-
-    def _prior_occurrences(self, batch: DataFrame, first: dt.date, few: bool) -> DataFrame | None:
-        """Counts of the contents that arrived before `first`: of those in `batch` if it has `few` rows, else maybe of others too."""
-        counts = self._read_if_present(lambda: self.spark.read.schema(OCCURRENCES_SCHEMA).parquet(self._path("occurrences")))
-        if counts is None:
-            return None
+        return first, max(pending) if end is None else end
+
+    def _occurrences(self) -> DataFrame:
+        return self.spark.read.schema(OCCURRENCES_SCHEMA).parquet(self._path("occurrences"))
+
+    def _prior_occurrences(self, contents: DataFrame, first: dt.date, few: bool) -> DataFrame:
+        """Counts of the contents that arrived before `first`: of those in `contents` if these are `few`, else maybe of others too."""
         # Equal contents have equal dates, so other incident years can't hold any; a four-digit year has few values.
-        years = [r[0] for r in batch.select(self._incident_year()).distinct().collect()]
-        counts = counts.where((F.col("first_day") < F.lit(first)) & F.col("incident_year").isin(years))
+        years = [r[0] for r in contents.select("incident_year").distinct().collect()]
+        counts = self._occurrences().where((F.col("first_day") < F.lit(first)) & F.col("incident_year").isin(years))
         if few:
-            # The batch goes to the counts, so that a day's load doesn't move those of whole years.
-            wanted = batch.select(F.xxhash64(content_digest(FEED_COLUMNS)).alias("_mark"))
+            # The contents go to the counts, so that a day's load doesn't move those of whole years.
+            wanted = contents.select(F.xxhash64("digest").alias("_mark"))
             counts = counts.withColumn("_mark", F.xxhash64("digest")).join(F.broadcast(wanted), "_mark", "left_semi")
+            counts = written_once(counts.groupBy("digest").agg(F.sum("n").alias("n")), "earlier-contents")
         return counts.select("digest", "n")
 
     @staticmethod
@@ -161,7 +164,10 @@ class ArrivalDayLoader:
         if not self.spark.catalog.tableExists(self.table):
             raise ValueError(f"keyed table {self.table} does not exist")
         loaded, recovering = self._position()
-        span = self._next_range(loaded, until, max_days)
+        if loaded is not None and until is not None and until <= loaded:
+            return None
+        days = self._records_by_day()
+        span = self._next_range(days, loaded, until, max_days)
         if span is None:
             return None
         first, last = span
@@ -169,8 +175,14 @@ class ArrivalDayLoader:
         self._record("started", run, self.spark.createDataFrame([(first, None)], "day date, n long"))
 
         batch = self.feed.where(F.col("arrival_day").between(F.lit(first), F.lit(last)))
-        few = batch.count() <= MARKS_IN_TASK
-        fresh = clean_incident_columns(with_content_ids(batch, prior_occurrences=self._prior_occurrences(batch, first, few)))
+        arrived = {day: n for day, n in days.items() if first <= day <= last}
+        few = sum(arrived.values()) <= MARKS_IN_TASK
+        if sum(arrived.values()) < SMALL_SHARE * sum(days.values()):
+            batch = written_once(batch, "arrivals")
+        self._store_occurrences(batch, first, few)
+        contents = self._occurrences().where(F.col("first_day") == F.lit(first))
+        prior = None if loaded is None else self._prior_occurrences(contents, first, few)
+        fresh = clean_incident_columns(with_content_ids(batch, prior_occurrences=prior, digests=contents.select("digest")))
         clean_path = self._path("clean")
         if recovering:
             stored = self._stored_ids(clean_path)
@@ -181,8 +193,7 @@ class ArrivalDayLoader:
         accepted, rejected = keyed.split_accepted(self._clean_since(first, recovering))
         rejected.write.mode("overwrite").parquet(self._path("rejected", f"run={run}"))
         keyed.insert_new_rows(self.spark, self.table, accepted, grouped=True)
-        self._store_occurrences(batch, first, few)
-        self._record("done", run, batch.groupBy(F.col("arrival_day").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+        self._record("done", run, self.spark.createDataFrame(sorted(arrived.items()), "day date, n long"))
         return first, last
 
     def run(self, until: dt.date | None = None, max_days: int | None = 1) -> list[tuple[dt.date, dt.date]]:

@@ -235,3 +235,24 @@ def test_daily_load_moves_clean_rows_once_and_keeps_two_copies(spark, monkeypatc
     assert sum(moved) == 0
     assert normalise(loader.keyed_rows().collect()) == normalise(clean_feed(feed).collect())
     assert set(os.listdir(state.replace("file:", ""))) == {"clean", "occurrences", "progress", "rejected"}
+
+
+def test_a_days_load_looks_through_the_feed_twice(spark):
+    """Once to count its records by day, and once to copy out those of the day, as they are few."""
+    looks = spark.sparkContext.accumulator(0)
+
+    def counted(_):
+        looks.add(1)
+        return True
+
+    start = dt.datetime(2015, 1, 1)
+    rows = [(f"1/{i % 9 + 1}/2014", *[str(i % 9), None] * 5, "", start + dt.timedelta(days=i // 3)) for i in range(36)]
+    rows.append(("1/1/2014", *["no time"] * 11, None))
+    feed = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS) + ", received_at timestamp_ntz")
+    seen = feed.where(F.udf(counted, "boolean").asNondeterministic()("crimedate"))
+    loader = loads.ArrivalDayLoader(spark, seen, _empty_table(spark), new_work_path(spark, "daily-looks"))
+    loader.run_once(until=dt.date(2015, 1, 11), max_days=None)
+    before = looks.value
+    assert loader.run_once() == (dt.date(2015, 1, 12), dt.date(2015, 1, 12))
+    assert looks.value - before == 2 * len(rows)
+    assert normalise(loader.keyed_rows().collect()) == normalise(clean_feed(feed.where("received_at IS NOT NULL")).collect())
